@@ -268,6 +268,21 @@ class Decoded:
             return F.lit(None).cast(as_type or "string")
         return F.when(self.error.isNull(), cases)
 
+    def writer_field_of_kind(self, name: str, kinds: tuple[str, ...], as_type: str | None = None) -> Column:
+        """``writer_field`` restricted to writers declaring ``name`` with an
+        Avro type among ``kinds`` (other writers give null)."""
+        cases = None
+        for w, cols in self.writer_fields.items():
+            wf = next((f for f in self.catalog.node(w)["fields"] if f["name"] == name), None)
+            if wf is None or avro_schema.type_name(wf["type"]) not in kinds:
+                continue
+            expr = _c(cols[name]) if as_type is None else _c(cols[name]).cast(as_type)
+            cond = self.writer_id == w
+            cases = F.when(cond, expr) if cases is None else cases.when(cond, expr)
+        if cases is None:
+            return F.lit(None).cast(as_type or "string")
+        return F.when(self.error.isNull(), cases)
+
     def writer_json(self) -> Column:
         """Compact JSON of every writer field, nulls written as null."""
         cases = None
@@ -395,7 +410,14 @@ def decode(
     )
     if framing_mode != SKIP_HEADER:
         err = err.when(_c(END) - 1 < F.octet_length(_c(BODY)), F.lit(TRAILING_BYTES))
-    st.put(final + 1, ERROR, err)
+    # The decode is a deep chain of projections.  A filter above it would be
+    # pushed down through every level, each level inlining its column
+    # definitions into the condition, which grows exponentially.  An
+    # always-true but non-deterministic guard on the error column stops
+    # filters at this projection; everything below it is still fused by
+    # whole-stage code generation.
+    barrier = F.spark_partition_id() >= 0
+    st.put(final + 1, ERROR, F.when(barrier, err))
 
     out = st.apply(df)
     return Decoded(out, catalog, reader, writer_fields, value)

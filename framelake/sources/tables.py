@@ -62,8 +62,15 @@ def stream_envelope_archive(spark: SparkSession, path: str, max_files_per_trigge
 
 
 def stream_envelopes(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The archived log of ``data_dir`` replayed as a stream."""
-    return stream_envelope_archive(spark, table_path(data_dir, "envelopes"), max_files_per_trigger)
+    """The archived log of ``data_dir`` replayed as a stream.
+
+    A file stream source watches a folder, so the data folder is watched
+    with a filter that admits only the envelopes table's file(s).
+    """
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet").option("pathGlobFilter", "envelopes.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(data_dir)
 
 
 def stream_topic(spark: SparkSession, bootstrap_servers: str, topics: str, starting_offsets: str = "earliest") -> DataFrame:
