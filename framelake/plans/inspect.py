@@ -117,3 +117,32 @@ def project_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's key and raw value viewed as text, for eyeballing a
     topic without decoding it."""
     return strings_view(tables.read_envelopes(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+FRAME_SPLIT_SQL = """
+WITH v AS (
+  SELECT topic, partition, "offset", hex(value) AS h, octet_length(value) AS n FROM envelopes WHERE value IS NOT NULL
+), k AS (
+  SELECT *, CASE WHEN n >= 5 AND substr(h, 1, 2) = '00' THEN 'registry'
+                 WHEN n >= 10 AND substr(h, 1, 4) = 'C301' THEN 'single_object'
+                 ELSE 'none' END AS frame
+  FROM v
+)
+SELECT topic, partition, "offset", frame,
+  CASE WHEN n > 0 THEN ('0x' || substr(h, 1, 2))::INTEGER END AS magic,
+  CASE WHEN frame = 'registry' THEN ('0x' || substr(h, 3, 8))::BIGINT END AS schema_id,
+  CASE WHEN frame = 'single_object' THEN substr(h, 5, 16) END AS fingerprint_hex,
+  CASE WHEN frame = 'registry' THEN substr(h, 11) WHEN frame = 'single_object' THEN substr(h, 21) ELSE h END AS body_hex
+FROM k
+"""
+
+SCHEMA_LOOKUP_SQL = """
+WITH f AS (
+  SELECT topic, partition, "offset", ('0x' || substr(hex(value), 3, 8))::BIGINT AS schema_id
+  FROM envelopes WHERE octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+)
+SELECT f.topic, f.partition, f."offset", f.schema_id, s.subject, s.version, s.schema_json
+FROM f LEFT JOIN schemas s ON s.schema_id = f.schema_id
+"""

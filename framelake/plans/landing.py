@@ -197,3 +197,17 @@ def append_json_batches(spark: SparkSession, data_dir: str, runs: int = 2, out_d
     for part in offset_slices(tables.read_envelopes(spark, data_dir), runs):
         append_run(part, catalog, dataset, quarantine)
     return spark.read.schema(TYPED_JSON_SCHEMA).json(dataset)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+JSON_LANDING_DUPLICATE_FILES_SQL = """
+WITH f AS (
+  SELECT file_path, regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder, list(line ORDER BY line_no) AS content,
+         count(*) AS n
+  FROM json_landing GROUP BY file_path
+)
+SELECT a.file_path, a.folder, min(b.file_path) AS kept_file_path, a.n AS n_lines
+FROM f a JOIN f b ON a.folder = b.folder AND a.content = b.content AND b.file_path < a.file_path
+GROUP BY a.file_path, a.folder, a.n
+"""

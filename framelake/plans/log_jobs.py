@@ -295,3 +295,79 @@ def split_valid_envelopes(env: DataFrame, topic_configs: DataFrame) -> tuple[Dat
     """(trusted rows, quarantined positions with their problems)."""
     bad = validate_envelopes(env, topic_configs)
     return env.join(bad.select(*POSITION), POSITION, "left_anti"), bad
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+DEDUPE_REDELIVERED_SQL = """
+SELECT DISTINCT topic, partition, "offset", key, value, timestamp AT TIME ZONE 'UTC' AS timestamp, "timestampType"
+FROM envelopes
+"""
+
+LATEST_VALUE_PER_KEY_SQL = """
+SELECT topic, partition, key, "offset", value, timestamp AT TIME ZONE 'UTC' AS timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, partition, key ORDER BY "offset" DESC) AS rn
+  FROM envelopes WHERE key IS NOT NULL
+) WHERE rn = 1 AND value IS NOT NULL
+"""
+
+TOMBSTONED_KEYS_SQL = """
+WITH p AS (
+  SELECT DISTINCT topic, partition, "offset", key, value IS NULL AS deleted FROM envelopes WHERE key IS NOT NULL
+)
+SELECT topic, partition, key, max("offset") AS tombstone_offset,
+       count(*) FILTER (WHERE NOT deleted) AS live_before
+FROM p GROUP BY topic, partition, key HAVING arg_max(deleted, "offset")
+"""
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+WITH p AS (
+  SELECT topic, partition, "offset", count(*) AS n, bool_or(value IS NULL) AS tomb, bool_or(key IS NULL) AS nokey,
+         min(timestamp) AS ts
+  FROM envelopes GROUP BY topic, partition, "offset"
+)
+SELECT topic, partition, count(*) AS positions, CAST(sum(n) - count(*) AS BIGINT) AS copies,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) FILTER (WHERE tomb) AS tombstones, count(*) FILTER (WHERE nokey) AS null_keys,
+       min(ts) AT TIME ZONE 'UTC' AS first_ts, max(ts) AT TIME ZONE 'UTC' AS last_ts
+FROM p GROUP BY topic, partition
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH p AS (SELECT DISTINCT topic, partition, "offset" AS o FROM envelopes),
+n AS (SELECT *, lead(o) OVER (PARTITION BY topic, partition ORDER BY o) AS nx FROM p)
+SELECT topic, partition, o + 1 AS gap_start, nx - 1 AS gap_end, nx - o - 1 AS missing FROM n WHERE nx > o + 1
+"""
+
+LATE_RECORD_REPORT_SQL = """
+WITH p AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM envelopes),
+m AS (
+  SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM p
+)
+SELECT topic, partition, "offset", timestamp AT TIME ZONE 'UTC' AS timestamp, prior AT TIME ZONE 'UTC' AS prior_max_ts,
+       epoch_us(prior) - epoch_us(timestamp) AS lateness_us
+FROM m WHERE epoch_us(prior) - epoch_us(timestamp) > 600000000
+"""
+
+ENVELOPE_VALIDATION_SQL = """
+WITH g AS (
+  SELECT topic, partition, "offset",
+         count(DISTINCT coalesce(hex(key), '~') || '|' || coalesce(hex(value), '~') || '|'
+               || CAST(epoch_us(timestamp) AS VARCHAR) || '|' || CAST("timestampType" AS VARCHAR)) > 1 AS conflict,
+         bool_or("timestampType" NOT IN (0, 1)) AS bad_tt
+  FROM envelopes GROUP BY topic, partition, "offset"
+), c AS (
+  SELECT g.*, t.partitions FROM g LEFT JOIN topic_configs t ON t.topic = g.topic
+), p AS (
+  SELECT topic, partition, "offset", list_filter([
+    CASE WHEN partitions IS NULL THEN 'unknown_topic' END,
+    CASE WHEN partitions IS NOT NULL AND (partition < 0 OR partition > partitions - 1) THEN 'partition_out_of_range' END,
+    CASE WHEN "offset" < 0 THEN 'negative_offset' END,
+    CASE WHEN bad_tt THEN 'bad_timestamp_type' END,
+    CASE WHEN conflict THEN 'conflicting_copy' END], lambda x: x IS NOT NULL) AS problems
+  FROM c
+)
+SELECT * FROM p WHERE len(problems) > 0
+"""

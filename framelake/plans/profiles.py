@@ -312,3 +312,88 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, threshold: float = HOT_K
     """Heavy-hitter keys of each topic: every key with at least one percent
     of the topic's records, with its count and share."""
     return hot_keys(tables.read_envelopes(spark, data_dir), threshold)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SCHEMA_USAGE_BY_TOPIC_DAY_SQL = """
+WITH p AS (
+  SELECT DISTINCT topic, partition, "offset", CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day,
+         hex(value) AS h, octet_length(value) AS n
+  FROM envelopes WHERE value IS NOT NULL
+), f AS (
+  SELECT *, CASE WHEN n >= 5 AND substr(h, 1, 2) = '00' THEN 'registry'
+                 WHEN n >= 10 AND substr(h, 1, 4) = 'C301' THEN 'single_object' ELSE 'none' END AS frame
+  FROM p
+)
+SELECT topic, day, frame, CASE WHEN frame = 'registry' THEN ('0x' || substr(h, 3, 8))::BIGINT END AS schema_id,
+       count(*) AS records, CAST(sum(n) AS BIGINT) AS value_bytes
+FROM f GROUP BY ALL
+"""
+
+HOURLY_THROUGHPUT_SQL = """
+WITH p AS (
+  SELECT DISTINCT topic, partition, "offset", date_trunc('hour', timestamp AT TIME ZONE 'UTC') AS hour,
+         value IS NULL AS tomb, coalesce(octet_length(key), 0) AS kb, coalesce(octet_length(value), 0) AS vb
+  FROM envelopes
+)
+SELECT topic, hour, count(*) AS records, count(*) FILTER (WHERE tomb) AS tombstones,
+       CAST(sum(kb) AS BIGINT) AS key_bytes, CAST(sum(vb) AS BIGINT) AS value_bytes
+FROM p GROUP BY topic, hour
+"""
+
+PARTITION_SKEW_SQL = """
+WITH c AS (SELECT topic, partition, count(DISTINCT "offset") AS records FROM envelopes GROUP BY topic, partition),
+t AS (SELECT topic, partitions FROM topic_configs WHERE topic IN (SELECT topic FROM c)),
+grid AS (
+  SELECT topic, unnest(range(partitions)) AS partition, partitions FROM t
+  UNION
+  SELECT c.topic, c.partition, t.partitions FROM c JOIN t ON t.topic = c.topic
+),
+r AS (SELECT g.topic, g.partition, g.partitions, coalesce(c.records, 0) AS records
+      FROM grid g LEFT JOIN c ON c.topic = g.topic AND c.partition = g.partition),
+tot AS (SELECT topic, sum(records) AS total FROM r GROUP BY topic)
+SELECT r.topic, CAST(r.partition AS INTEGER) AS partition, CAST(r.records AS BIGINT) AS records,
+       r.records / tot.total AS share, r.records / (tot.total / r.partitions) AS ratio_to_mean
+FROM r JOIN tot ON tot.topic = r.topic
+"""
+
+TOP_KEYS_PER_TOPIC_SQL = """
+WITH c AS (
+  SELECT topic, key, count(DISTINCT (partition, "offset")) AS records FROM envelopes WHERE key IS NOT NULL GROUP BY topic, key
+), r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY records DESC, key ASC) AS rank FROM c)
+SELECT topic, CAST(rank AS INTEGER) AS rank, key, records FROM r WHERE rank <= 10
+"""
+
+RETENTION_EXPIRED_RECORDS_SQL = """
+WITH p AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM envelopes),
+a AS (SELECT max(timestamp) AS as_of FROM envelopes),
+j AS (
+  SELECT p.topic, p.partition, epoch_us(p.timestamp) < epoch_us(a.as_of) - c.retention_ms * 1000 AS expired
+  FROM p JOIN topic_configs c ON c.topic = p.topic AND c.cleanup_policy = 'delete' AND c.retention_ms IS NOT NULL
+  CROSS JOIN a
+)
+SELECT topic, partition, count(*) FILTER (WHERE expired) AS expired, count(*) FILTER (WHERE NOT expired) AS retained
+FROM j GROUP BY topic, partition
+"""
+
+SESSION_ACTIVITY_PER_KEY_SQL = """
+WITH p AS (SELECT DISTINCT topic, partition, "offset", key, timestamp FROM envelopes WHERE key IS NOT NULL),
+o AS (SELECT *, lag(timestamp) OVER (PARTITION BY topic, key ORDER BY timestamp) AS prev FROM p),
+s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(timestamp) - epoch_us(prev) >= 1800000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY topic, key ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS sid
+  FROM o
+)
+SELECT topic, key, min(timestamp) AT TIME ZONE 'UTC' AS session_start, max(timestamp) AT TIME ZONE 'UTC' AS session_end,
+       count(*) AS records
+FROM s GROUP BY topic, key, sid
+"""
+
+APPROX_HOT_KEYS_SQL = """
+WITH c AS (
+  SELECT topic, key, count(DISTINCT (partition, "offset")) AS r FROM envelopes WHERE key IS NOT NULL GROUP BY topic, key
+), t AS (SELECT topic, sum(r) AS n FROM c GROUP BY topic)
+SELECT c.topic, c.key, CAST(c.r AS DOUBLE) AS approx_records, c.r / t.n AS approx_share
+FROM c JOIN t ON t.topic = c.topic WHERE c.r >= 0.01 * t.n
+"""

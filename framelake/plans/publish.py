@@ -302,3 +302,26 @@ def route_to_dead_letter(spark: SparkSession, data_dir: str, dlq_topic: str = DE
     target = target or workspace.sub(workspace.new_run_dir(spark, "dead-letter"), dlq_topic)
     out.write.mode("append").parquet(target)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+REQUIRE_FIELDS_SQL = """
+WITH c AS (SELECT topic FROM topic_configs WHERE value_subject IS NOT NULL),
+r AS (
+  SELECT o.outbox_seq,
+    CASE WHEN c.topic IS NULL THEN 'unknown_topic'
+         WHEN o.id IS NULL OR trim(o.id, ' ') = '' THEN 'missing_id'
+         WHEN NOT regexp_full_match(trim(o.id, ' '), '-?[0-9]+') OR TRY_CAST(trim(o.id, ' ') AS BIGINT) IS NULL THEN 'bad_id'
+         WHEN o.message IS NULL THEN 'missing_message' END AS reason
+  FROM outbox o LEFT JOIN c ON c.topic = o.target_topic
+)
+SELECT outbox_seq, reason IS NULL AS valid, reason FROM r
+"""
+
+OUTBOX_RETRY_GROUPS_SQL = """
+SELECT min(outbox_seq) AS first_seq, max(outbox_seq) AS last_seq, count(*) AS rows, id, message,
+       min(created_at) AT TIME ZONE 'UTC' AS first_created, max(created_at) AT TIME ZONE 'UTC' AS last_created
+FROM outbox WHERE id IS NOT NULL AND message IS NOT NULL
+GROUP BY id, message HAVING count(*) >= 2
+"""

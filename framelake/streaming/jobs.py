@@ -313,3 +313,23 @@ def error_rate_per_minute_stream(spark: SparkSession, data_dir: str, run_dir: st
     )
     final = latest_per_key(spark.read.parquet(out), ["topic", "window_start"])
     return final.withColumn("error_rate", F.col("errors") / F.col("records"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the
+# final results equal the same work done in one batch.
+
+ARCHIVE_RAW_ENVELOPES_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp AT TIME ZONE 'UTC' AS timestamp, "timestampType" FROM envelopes
+"""
+
+STREAM_DEDUPE_POSITIONS_SQL = """
+SELECT DISTINCT topic, partition, "offset", key, value, timestamp AT TIME ZONE 'UTC' AS timestamp, "timestampType"
+FROM envelopes
+"""
+
+MINUTE_COUNTS_STREAM_SQL = """
+SELECT topic, date_trunc('minute', timestamp AT TIME ZONE 'UTC') AS window_start,
+       date_trunc('minute', timestamp AT TIME ZONE 'UTC') + INTERVAL 1 MINUTE AS window_end,
+       count(DISTINCT (partition, "offset")) AS records
+FROM envelopes GROUP BY ALL
+"""
