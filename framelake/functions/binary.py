@@ -8,8 +8,6 @@ therefore done with bit operators, which wrap.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,26 +42,29 @@ def utf8_text(b: Column) -> Column:
     return F.make_valid_utf8(b.cast("string"))
 
 
-def read_varint(body: Column, pos: Column) -> tuple[Column, Column]:
-    """Read an Avro varint at 1-based ``pos`` of ``body``.
+def read_varint_sql(body: str, pos: str) -> tuple[str, str]:
+    """SQL text reading an Avro varint at 1-based ``pos`` of ``body``.
 
+    ``body`` and ``pos`` are SQL expressions (usually quoted column names).
     Returns ``(zigzag, nbytes)``: the raw zigzag-coded 64-bit value and the
     number of bytes it takes.  ``nbytes`` is 0 when the body ends before the
     varint does or when it runs past ten bytes, and null when ``body`` or
-    ``pos`` is null.
+    ``pos`` is null.  Built as text so that a whole read is one expression,
+    parsed once by Spark.
     """
-    digits = F.regexp_extract(F.hex(body.substr(pos, lit_int(MAX_VARINT_BYTES))), VARINT_HEX_PATTERN, 1)
-    nbytes = F.shiftright(F.length(digits), 1)
+    digits = f"regexp_extract(hex(substr({body}, {pos}, {MAX_VARINT_BYTES})), '{VARINT_HEX_PATTERN}', 1)"
+    nbytes = f"shiftright(length({digits}), 1)"
     groups = [
-        F.shiftleft(
-            F.coalesce(F.conv(F.substring(digits, 2 * i + 1, 2), 16, 10).cast("bigint"), F.lit(0).cast("bigint"))
-            .bitwiseAND(F.lit(0x7F)),
-            7 * i,
-        )
+        f"shiftleft(coalesce(cast(conv(substr({digits}, {2 * i + 1}, 2), 16, 10) AS BIGINT), 0L) & 127L, {7 * i})"
         for i in range(MAX_VARINT_BYTES)
     ]
-    zigzag = reduce(lambda a, c: a.bitwiseOR(c), groups)
-    return zigzag, nbytes
+    return " | ".join(groups), nbytes
+
+
+def read_varint(body_name: str, pos_name: str) -> tuple[Column, Column]:
+    """``read_varint_sql`` over columns named ``body_name`` and ``pos_name``."""
+    zz, nb = read_varint_sql(f"`{body_name}`", f"`{pos_name}`")
+    return F.expr(zz), F.expr(nb)
 
 
 def unzigzag(zigzag: Column) -> Column:

@@ -90,7 +90,7 @@ class _BodyReader:
         self.s = stages
 
     def varint(self, tag: str, body: str, pos: str, level: int) -> tuple[str, str, int]:
-        zz, nb = read_varint(_c(body), _c(pos))
+        zz, nb = read_varint(body, pos)
         z = self.s.put(level, tag + "_z", zz)
         n = self.s.put(level, tag + "_n", nb)
         return z, n, level + 1
@@ -305,6 +305,20 @@ def _promote(col: Column, wtype: T.DataType, rtype: T.DataType) -> Column:
     return col.cast(rtype)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the
+    cluster has cores (a small table in one file or row group), so the
+    CPU-bound decode uses every core.  Large inputs already scan in many
+    partitions and are left alone, so no shuffle is added at scale; streams
+    keep their source partitioning."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode(
     df: DataFrame,
     catalog: SchemaCatalog,
@@ -323,6 +337,7 @@ def decode(
     written with ``bare_schema``) or SKIP_HEADER (five bytes dropped
     unchecked, body written with ``fixed_schema``, leftover bytes ignored).
     """
+    df = spread_small_input(df)
     v = _c(value)
     writers = catalog.value_schemas
     st = _Stages()
