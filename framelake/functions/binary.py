@@ -67,6 +67,16 @@ def read_varint(body_name: str, pos_name: str) -> tuple[Column, Column]:
     return F.expr(zz), F.expr(nb)
 
 
+def unzigzag_sql(zigzag: str) -> str:
+    """SQL text of the signed value of a zigzag-coded 64-bit integer."""
+    return f"(shiftrightunsigned({zigzag}, 1) ^ (0L - ({zigzag} & 1L)))"
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def unzigzag(zigzag: Column) -> Column:
     """Signed value of a zigzag-coded 64-bit integer."""
     return F.shiftrightunsigned(zigzag, 1).bitwiseXOR(F.lit(0).cast("bigint") - zigzag.bitwiseAND(F.lit(1)))

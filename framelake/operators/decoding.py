@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from framelake.functions import avro_schema
-from framelake.functions.binary import byte_at, lit_int, read_varint, unzigzag, utf8_text
+from framelake.functions.binary import read_varint_sql, sql_string, unzigzag_sql, utf8_text
 from framelake.operators import framing
 from framelake.operators.catalog import SchemaCatalog
 
@@ -61,12 +61,15 @@ KIND, WRITER, BODY, END, ERROR = (_P + n for n in ("kind", "writer", "body", "en
 
 
 class _Stages:
-    """Columns added in dependency order; each level is one projection."""
+    """Columns added in dependency order; each level is one projection.
+
+    A column is given as SQL text (parsed once by Spark) or as a Column.
+    """
 
     def __init__(self):
-        self.levels: list[dict[str, Column]] = []
+        self.levels: list[dict[str, Column | str]] = []
 
-    def put(self, level: int, name: str, col: Column) -> str:
+    def put(self, level: int, name: str, col: Column | str) -> str:
         while len(self.levels) <= level:
             self.levels.append({})
         self.levels[level][name] = col
@@ -75,7 +78,7 @@ class _Stages:
     def apply(self, df: DataFrame) -> DataFrame:
         for level in self.levels:
             if level:
-                df = df.withColumns(level)
+                df = df.withColumns({n: F.expr(c) if isinstance(c, str) else c for n, c in level.items()})
         return df
 
 
@@ -83,14 +86,18 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 class _BodyReader:
-    """Builds the column program that reads one Avro value from a body."""
+    """Builds the column program, as SQL text, that reads one Avro value."""
 
     def __init__(self, stages: _Stages):
         self.s = stages
 
     def varint(self, tag: str, body: str, pos: str, level: int) -> tuple[str, str, int]:
-        zz, nb = read_varint(body, pos)
+        zz, nb = read_varint_sql(_q(body), _q(pos))
         z = self.s.put(level, tag + "_z", zz)
         n = self.s.put(level, tag + "_n", nb)
         return z, n, level + 1
@@ -99,51 +106,51 @@ class _BodyReader:
         """Returns (value column, end position column, next free level)."""
         kind = avro_schema.type_name(node)
         s = self.s
+        b, p = _q(body), _q(pos)
         if kind == "null":
-            v = s.put(level, tag + "_v", F.lit(None).cast("string"))
-            e = s.put(level, tag + "_e", _c(pos))
+            v = s.put(level, tag + "_v", "CAST(NULL AS STRING)")
+            e = s.put(level, tag + "_e", p)
             return v, e, level + 1
         if kind in ("long", "int"):
             z, n, lv = self.varint(tag, body, pos, level)
-            ok = _c(n) > 0
-            value = unzigzag(_c(z))
+            ok = f"{_q(n)} > 0"
+            value = unzigzag_sql(_q(z))
             if kind == "int":
-                ok = ok & (_c(n) <= 5) & value.between(-(2**31), 2**31 - 1)
-                value = value.cast("int")
-            v = s.put(lv, tag + "_v", F.when(ok, value))
-            e = s.put(lv, tag + "_e", F.when(ok, _c(pos) + _c(n)))
+                ok = f"{ok} AND {_q(n)} <= 5 AND {value} BETWEEN {-(2**31)} AND {2**31 - 1}"
+                value = f"CAST({value} AS INT)"
+            v = s.put(lv, tag + "_v", f"CASE WHEN {ok} THEN {value} END")
+            e = s.put(lv, tag + "_e", f"CASE WHEN {ok} THEN {p} + {_q(n)} END")
             return v, e, lv + 1
         if kind in ("string", "bytes"):
             z, n, lv = self.varint(tag, body, pos, level)
-            ln = s.put(lv, tag + "_l", unzigzag(_c(z)))
-            st = s.put(lv, tag + "_s", F.when(_c(n) > 0, _c(pos) + _c(n)))
+            ln = s.put(lv, tag + "_l", unzigzag_sql(_q(z)))
+            st = s.put(lv, tag + "_s", f"CASE WHEN {_q(n)} > 0 THEN {p} + {_q(n)} END")
             lv += 1
-            room = F.octet_length(_c(body)) - _c(st) + 1
-            ok = (_c(ln) >= 0) & (_c(ln) <= room)
-            raw = _c(body).substr(_c(st), _c(ln).cast("int"))
-            value = utf8_text(raw) if kind == "string" else raw
-            v = s.put(lv, tag + "_v", F.when(ok, value))
-            e = s.put(lv, tag + "_e", F.when(ok, _c(st) + _c(ln).cast("int")))
+            ok = f"{_q(ln)} >= 0 AND {_q(ln)} <= octet_length({b}) - {_q(st)} + 1"
+            raw = f"substr({b}, {_q(st)}, CAST({_q(ln)} AS INT))"
+            value = f"make_valid_utf8(CAST({raw} AS STRING))" if kind == "string" else raw
+            v = s.put(lv, tag + "_v", f"CASE WHEN {ok} THEN {value} END")
+            e = s.put(lv, tag + "_e", f"CASE WHEN {ok} THEN {_q(st)} + CAST({_q(ln)} AS INT) END")
             return v, e, lv + 1
         if kind == "boolean":
-            b = byte_at(_c(body), _c(pos))
-            v = s.put(level, tag + "_v", b == 1)
-            e = s.put(level, tag + "_e", F.when(b.isNotNull(), _c(pos) + 1))
+            byte = f"CAST(conv(hex(substr({b}, {p}, 1)), 16, 10) AS INT)"
+            v = s.put(level, tag + "_v", f"{byte} = 1")
+            e = s.put(level, tag + "_e", f"CASE WHEN {byte} IS NOT NULL THEN {p} + 1 END")
             return v, e, level + 1
         if kind == "fixed":
             size = int(node["size"])
-            ok = F.octet_length(_c(body)) - _c(pos) + 1 >= size
-            v = s.put(level, tag + "_v", F.when(ok, _c(body).substr(_c(pos), lit_int(size))))
-            e = s.put(level, tag + "_e", F.when(ok, _c(pos) + size))
+            ok = f"octet_length({b}) - {p} + 1 >= {size}"
+            v = s.put(level, tag + "_v", f"CASE WHEN {ok} THEN substr({b}, {p}, {size}) END")
+            e = s.put(level, tag + "_e", f"CASE WHEN {ok} THEN {p} + {size} END")
             return v, e, level + 1
         if kind == "enum":
             symbols = node["symbols"]
             z, n, lv = self.varint(tag, body, pos, level)
-            idx = unzigzag(_c(z))
-            ok = (_c(n) > 0) & idx.between(0, len(symbols) - 1)
-            table = F.array(*[F.lit(x) for x in symbols])
-            v = s.put(lv, tag + "_v", F.when(ok, F.element_at(table, (idx + 1).cast("int"))))
-            e = s.put(lv, tag + "_e", F.when(ok, _c(pos) + _c(n)))
+            idx = unzigzag_sql(_q(z))
+            ok = f"{_q(n)} > 0 AND {idx} BETWEEN 0 AND {len(symbols) - 1}"
+            table = "array(" + ", ".join(sql_string(x) for x in symbols) + ")"
+            v = s.put(lv, tag + "_v", f"CASE WHEN {ok} THEN element_at({table}, CAST({idx} + 1 AS INT)) END")
+            e = s.put(lv, tag + "_e", f"CASE WHEN {ok} THEN {p} + {_q(n)} END")
             return v, e, lv + 1
         if kind == "union":
             return self._union(node, tag, body, pos, level)
@@ -153,8 +160,9 @@ class _BodyReader:
             for j, f in enumerate(node["fields"]):
                 v, cur, lv = self.read(f["type"], f"{tag}_{j}", body, cur, lv)
                 values.append((f["name"], v))
-            v = s.put(lv, tag + "_v", F.struct(*[_c(v).alias(name) for name, v in values]))
-            e = s.put(lv, tag + "_e", _c(cur))
+            fields = ", ".join(f"{sql_string(name)}, {_q(v)}" for name, v in values)
+            v = s.put(lv, tag + "_v", f"named_struct({fields})")
+            e = s.put(lv, tag + "_e", _q(cur))
             return v, e, lv + 1
         raise NotImplementedError(
             f"Avro type {kind!r} is not decoded by column expressions; decode it with Spark's from_avro"
@@ -164,25 +172,28 @@ class _BodyReader:
         s = self.s
         branches = node["branches"]
         z, n, lv = self.varint(tag, body, pos, level)
-        idx = unzigzag(_c(z))
-        ok = (_c(n) > 0) & idx.between(0, len(branches) - 1)
-        i = s.put(lv, tag + "_i", F.when(ok, idx))
-        p = s.put(lv, tag + "_p", F.when(ok, _c(pos) + _c(n)))
+        idx = unzigzag_sql(_q(z))
+        ok = f"{_q(n)} > 0 AND {idx} BETWEEN 0 AND {len(branches) - 1}"
+        i = s.put(lv, tag + "_i", f"CASE WHEN {ok} THEN {idx} END")
+        p = s.put(lv, tag + "_p", f"CASE WHEN {ok} THEN {_q(pos)} + {_q(n)} END")
         lv += 1
         reads = []
         top = lv + 1
-        for b, branch in enumerate(branches):
-            masked = s.put(lv, f"{tag}_b{b}", F.when(_c(i) == b, _c(body)))
-            v, e, blv = self.read(branch, f"{tag}_u{b}", masked, p, lv + 1)
-            reads.append((b, branch, v, e))
+        for bi, branch in enumerate(branches):
+            masked = s.put(lv, f"{tag}_b{bi}", f"CASE WHEN {_q(i)} = {bi} THEN {_q(body)} END")
+            v, e, blv = self.read(branch, f"{tag}_u{bi}", masked, p, lv + 1)
+            reads.append((bi, branch, v, e))
             top = max(top, blv)
-        non_null = [(b, br, v) for b, br, v, _ in reads if avro_schema.type_name(br) != "null"]
+        non_null = [(bi, v) for bi, br, v, _ in reads if avro_schema.type_name(br) != "null"]
         if len(non_null) == 1:
-            b0, _, v0 = non_null[0]
-            value = F.when(_c(i) == b0, _c(v0))
+            b0, v0 = non_null[0]
+            value = f"CASE WHEN {_q(i)} = {b0} THEN {_q(v0)} END"
         else:
-            value = F.struct(*[F.when(_c(i) == b, _c(v)).alias(f"member{k}") for k, (b, _, v) in enumerate(non_null)])
-        end = reduce(lambda acc, r: acc.when(_c(i) == r[0], _c(r[3])), reads[1:], F.when(_c(i) == reads[0][0], _c(reads[0][3])))
+            members = ", ".join(
+                f"'member{k}', CASE WHEN {_q(i)} = {bi} THEN {_q(v)} END" for k, (bi, v) in enumerate(non_null)
+            )
+            value = f"named_struct({members})"
+        end = "CASE " + " ".join(f"WHEN {_q(i)} = {bi} THEN {_q(e)}" for bi, _, _, e in reads) + " END"
         v = s.put(top, tag + "_v", value)
         e = s.put(top, tag + "_e", end)
         return v, e, top + 1
@@ -386,8 +397,8 @@ def decode(
     ends = {}
     for w in candidates:
         node = catalog.node(w)
-        wbody = st.put(1, f"{_P}w{w}_body", F.when(_c(WRITER) == w, _c(BODY)))
-        pos = st.put(1, f"{_P}w{w}_pos0", F.when(_c(WRITER) == w, lit_int(1)))
+        wbody = st.put(1, f"{_P}w{w}_body", f"CASE WHEN {_q(WRITER)} = {w} THEN {_q(BODY)} END")
+        pos = st.put(1, f"{_P}w{w}_pos0", f"CASE WHEN {_q(WRITER)} = {w} THEN 1 END")
         cols = {}
         cur, lv = pos, 2
         for j, f in enumerate(node["fields"]):
