@@ -32,6 +32,16 @@ def _byte(b: Column, pos: Column) -> Column:
     return F.coalesce(F.conv(F.hex(b.substr(pos, F.lit(1))), 16, 10).cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def _let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, evaluated once.
+
+    Spark SQL has no let-binding; a one-element ``aggregate`` gives one, so
+    a value used several times by the next mixing step is not copied into
+    the expression tree again at every step.
+    """
+    return F.aggregate(F.array(value), F.lit(0).cast("bigint"), lambda _acc, v: body(v))
+
+
 def murmur2(key: Column) -> Column:
     """Kafka's murmur2 hash of a binary key, as an unsigned 32-bit value."""
     n = F.octet_length(key).cast("bigint")
@@ -42,23 +52,34 @@ def murmur2(key: Column) -> Column:
     )
 
     def mix(h: Column, i: Column) -> Column:
-        k = _mul32(_u32_le(key, (i * 4 + 1).cast("int")), MURMUR2_M)
-        k = k.bitwiseXOR(F.shiftrightunsigned(k, MURMUR2_R))
-        k = _mul32(k, MURMUR2_M)
-        return _mul32(h, MURMUR2_M).bitwiseXOR(k)
+        word = _u32_le(key, (i * 4 + 1).cast("int"))
+        return _let(
+            _mul32(word, MURMUR2_M),
+            lambda k1: _let(
+                k1.bitwiseXOR(F.shiftrightunsigned(k1, MURMUR2_R)),
+                lambda k2: _mul32(h, MURMUR2_M).bitwiseXOR(_mul32(k2, MURMUR2_M)),
+            ),
+        )
 
-    h = F.aggregate(idx, h0, mix)
     tail_at = (F.shiftleft(blocks, 2) + 1).cast("int")
     rem = n.bitwiseAND(F.lit(3))
-    t = F.lit(0).cast("bigint")
-    t = t.bitwiseXOR(F.when(rem >= 3, F.shiftleft(_byte(key, tail_at + 2), 16)).otherwise(0))
-    t = t.bitwiseXOR(F.when(rem >= 2, F.shiftleft(_byte(key, tail_at + 1), 8)).otherwise(0))
-    t = t.bitwiseXOR(F.when(rem >= 1, _byte(key, tail_at)).otherwise(0))
-    h = F.when(rem >= 1, _mul32(h.bitwiseXOR(t), MURMUR2_M)).otherwise(h)
-    h = h.bitwiseXOR(F.shiftrightunsigned(h, 13))
-    h = _mul32(h, MURMUR2_M)
-    h = h.bitwiseXOR(F.shiftrightunsigned(h, 15))
-    return h
+    zero = F.lit(0).cast("bigint")
+    tail = (
+        F.when(rem >= 3, F.shiftleft(_byte(key, tail_at + 2), 16)).otherwise(zero)
+        .bitwiseXOR(F.when(rem >= 2, F.shiftleft(_byte(key, tail_at + 1), 8)).otherwise(zero))
+        .bitwiseXOR(F.when(rem >= 1, _byte(key, tail_at)).otherwise(zero))
+    )
+
+    def finish(h: Column) -> Column:
+        return _let(
+            F.when(rem >= 1, _mul32(h.bitwiseXOR(tail), MURMUR2_M)).otherwise(h),
+            lambda x2: _let(
+                x2.bitwiseXOR(F.shiftrightunsigned(x2, 13)),
+                lambda x3: _let(_mul32(x3, MURMUR2_M), lambda x4: x4.bitwiseXOR(F.shiftrightunsigned(x4, 15))),
+            ),
+        )
+
+    return F.aggregate(idx, h0, mix, finish)
 
 
 def default_partition(key: Column, partitions: Column | int) -> Column:
