@@ -119,7 +119,7 @@ def project_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return strings_view(tables.read_envelopes(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated as DuckDB SQL (tables registered as views under their names).
 
 FRAME_SPLIT_SQL = """
 WITH v AS (

@@ -199,7 +199,7 @@ def append_json_batches(spark: SparkSession, data_dir: str, runs: int = 2, out_d
     return spark.read.schema(TYPED_JSON_SCHEMA).json(dataset)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated as DuckDB SQL (tables registered as views under their names).
 
 JSON_LANDING_DUPLICATE_FILES_SQL = """
 WITH f AS (

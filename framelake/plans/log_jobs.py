@@ -297,7 +297,7 @@ def split_valid_envelopes(env: DataFrame, topic_configs: DataFrame) -> tuple[Dat
     return env.join(bad.select(*POSITION), POSITION, "left_anti"), bad
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated as DuckDB SQL (tables registered as views under their names).
 
 DEDUPE_REDELIVERED_SQL = """
 SELECT DISTINCT topic, partition, "offset", key, value, timestamp AT TIME ZONE 'UTC' AS timestamp, "timestampType"

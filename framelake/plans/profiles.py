@@ -314,7 +314,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, threshold: float = HOT_K
     return hot_keys(tables.read_envelopes(spark, data_dir), threshold)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated as DuckDB SQL (tables registered as views under their names).
 
 SCHEMA_USAGE_BY_TOPIC_DAY_SQL = """
 WITH p AS (

@@ -304,7 +304,7 @@ def route_to_dead_letter(spark: SparkSession, data_dir: str, dlq_topic: str = DE
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated as DuckDB SQL (tables registered as views under their names).
 
 REQUIRE_FIELDS_SQL = """
 WITH c AS (SELECT topic FROM topic_configs WHERE value_subject IS NOT NULL),

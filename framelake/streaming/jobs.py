@@ -315,7 +315,7 @@ def error_rate_per_minute_stream(spark: SparkSession, data_dir: str, run_dir: st
     return final.withColumn("error_rate", F.col("errors") / F.col("records"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names): the
+# The same results stated as DuckDB SQL (tables registered as views under their names): the
 # final results equal the same work done in one batch.
 
 ARCHIVE_RAW_ENVELOPES_SQL = """

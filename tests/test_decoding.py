@@ -242,7 +242,8 @@ def test_single_object_golden(spark, catalog):
     assert (r.id, r.message, r.error) == (1, "a", None)
 
 
-# Bad and mismatched bodies, framed under the writer id: (writer, reader, body hex, expected).
+# Bad and mismatched bodies, made up for the test and framed under the writer id:
+# (writer, reader, body hex, expected).
 BAD_BODIES = [
     (2, 2, "020461", "malformed_body"),
     (2, 2, "FF", "malformed_body"),
@@ -273,6 +274,7 @@ def test_resolution_cases(spark, catalog):
 
 
 def test_frame_cases(spark, catalog):
+    # Deliberately broken frames, made up for the test.
     values = [None, b"", bytes.fromhex("000000"), bytes.fromhex("0100000002020261"), bytes.fromhex("0000000063020261"),
               bytes.fromhex("0000000002")]
     got = _decode_values(spark, catalog, values, 2)

@@ -15,7 +15,7 @@ from framelake.plans import decode_jobs, inspect, landing, log_jobs, profiles, p
 from framelake.sources import tables
 
 
-def murmur2_reference(data: bytes) -> int:
+def murmur2_plain(data: bytes) -> int:
     length, m = len(data), 0x5BD1E995
     h = (0x9747B28C ^ length) & 0xFFFFFFFF
     for i in range(length // 4):
@@ -37,12 +37,12 @@ def murmur2_reference(data: bytes) -> int:
     return h ^ (h >> 15)
 
 
-def test_murmur2_matches_reference(spark):
+def test_murmur2_matches_plain_python(spark):
     keys = [b"", b"0", b"4242", b"04242", b"12345", "é世😀".encode(), bytes(range(40)), b" 4242", b"id-4242"]
     df = spark.createDataFrame([(k,) for k in keys], "k binary")
     got = df.select("k", murmur2(F.col("k")).alias("h"), default_partition(F.col("k"), 10).alias("p")).collect()
     for r in got:
-        exp = murmur2_reference(bytes(r.k))
+        exp = murmur2_plain(bytes(r.k))
         assert r.h == exp and r.p == (exp & 0x7FFFFFFF) % 10
 
 
@@ -230,7 +230,7 @@ def test_publish_outbox_round_trip(spark, odd):
         assert str(rec["id"]) == str(ident)
         if sid == 5:
             assert rec["source"] == (o.source if o.source is not None else "unknown") and rec["tag"] is None
-        assert p.partition == (murmur2_reference(bytes(p.key)) & 0x7FFFFFFF) % 10
+        assert p.partition == (murmur2_plain(bytes(p.key)) & 0x7FFFFFFF) % 10
 
 
 def test_counter_sequence_and_restart(spark, sf0001, scratch):
@@ -243,7 +243,7 @@ def test_counter_sequence_and_restart(spark, sf0001, scratch):
     keys = sorted(int(bytes(r.key)) for r in again.collect())
     assert keys == [0, 1, 2, 3, 4]
     for r in again.collect():
-        assert r.partition == (murmur2_reference(bytes(r.key)) & 0x7FFFFFFF) % 10
+        assert r.partition == (murmur2_plain(bytes(r.key)) & 0x7FFFFFFF) % 10
 
 
 def test_append_json_batches_equals_single_decode(spark, odd, scratch):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duckdb_rows, norm, rows_of_spark
 from framelake.plans import decode_jobs, landing, profiles
 from framelake.sources import tables
-from test_jobs import murmur2_reference
+from test_jobs import murmur2_plain
 
 
 def test_key_partition_conflicts(spark, odd):
@@ -22,7 +22,7 @@ def test_key_partition_conflicts(spark, odd):
     assert set(got) == set(expected)
     for k, by_part in expected.items():
         r = got[k]
-        want = (murmur2_reference(k[1]) & 0x7FFFFFFF) % parts[k[0]]
+        want = (murmur2_plain(k[1]) & 0x7FFFFFFF) % parts[k[0]]
         assert list(r.partitions) == sorted(by_part)
         assert r.records == sum(len(v) for v in by_part.values())
         assert r.expected_partition == want

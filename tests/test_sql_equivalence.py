@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what DuckDB computes from the
+"""Each job with DuckDB SQL returns exactly what DuckDB computes from the
 same tables, on the regular tables and on the odd copy (nulls, repeated rows
 and keys)."""
 
@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     got = rows_of_spark(job(spark, data_dir))
     assert_same_rows(got, duckdb_rows(data_dir, sql))
