@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from framelake.functions import avro_schema
 from framelake.operators import framing
@@ -57,16 +55,28 @@ def schema_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_schemas(tables.read_envelopes(spark, data_dir), tables.read_schemas(spark, data_dir))
 
 
-@F.pandas_udf(T.StructType([T.StructField("canonical_form", T.StringType()), T.StructField("fingerprint_hex", T.StringType())]))
-def _canonical_and_fingerprint(schema_json: pd.Series) -> pd.DataFrame:
-    forms = [avro_schema.canonical_form(s) for s in schema_json]
-    fps = [avro_schema.fingerprint_bytes(f.encode("utf-8")).hex().upper() for f in forms]
-    return pd.DataFrame({"canonical_form": forms, "fingerprint_hex": fps})
+def _by_schema_id(values: dict) -> Column:
+    """A literal map from schema id to a per-schema value."""
+    pairs = []
+    for k, v in values.items():
+        pairs += [F.lit(k), v]
+    return F.create_map(*pairs) if pairs else F.create_map()
 
 
 def fingerprint_schemas(schemas: DataFrame) -> DataFrame:
-    """Parsing Canonical Form and CRC-64-AVRO fingerprint of each schema."""
-    out = schemas.select("schema_id", _canonical_and_fingerprint("schema_json").alias("fp"))
+    """Parsing Canonical Form and CRC-64-AVRO fingerprint of each schema.
+
+    The catalog is read once while planning (its size is checked, as for
+    decoding); each schema's form and fingerprint are attached to its row.
+    """
+    catalog = SchemaCatalog.from_table(schemas)
+    forms = {}
+    for i, e in catalog.entries.items():
+        form = avro_schema.canonical_form(e.schema_json)
+        fp = avro_schema.fingerprint_bytes(form.encode("utf-8")).hex().upper()
+        forms[i] = F.struct(F.lit(form).alias("canonical_form"), F.lit(fp).alias("fingerprint_hex"))
+    fp_col = F.element_at(_by_schema_id(forms), F.col("schema_id"))
+    out = schemas.select("schema_id", fp_col.alias("fp"))
     return out.select("schema_id", "fp.canonical_form", "fp.fingerprint_hex")
 
 
@@ -79,24 +89,22 @@ def schema_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def compatibility_matrix(schemas: DataFrame) -> DataFrame:
     """Whether each ordered (writer, reader) pair of record schemas resolves.
 
-    Each writer row is checked against every reader of the catalog, which is
-    read once while planning (its size is checked), so no join is needed.
+    The catalog is read once while planning (its size is checked); each
+    writer row gets its verdict against every record reader, so no join is
+    needed.
     """
     catalog = SchemaCatalog.from_table(schemas)
-    readers = [(i, e.node) for i, e in sorted(catalog.entries.items()) if e.is_record]
-
-    @F.pandas_udf(T.ArrayType(T.StructType([T.StructField("reader_id", T.IntegerType()), T.StructField("can_read", T.BooleanType())])))
-    def check_against_readers(writer_json: pd.Series) -> pd.Series:
-        out = []
-        for text in writer_json:
-            node = avro_schema.parse(text)
-            if avro_schema.type_name(node) != "record":
-                out.append([])
-            else:
-                out.append([{"reader_id": r, "can_read": avro_schema.can_read(node, rn)} for r, rn in readers])
-        return pd.Series(out)
-
-    checked = schemas.select(F.col("schema_id").alias("writer_id"), F.explode(check_against_readers("schema_json")).alias("c"))
+    records = [i for i, e in sorted(catalog.entries.items()) if e.is_record]
+    verdicts = {
+        w: F.array(*[
+            F.struct(F.lit(r).cast("int").alias("reader_id"), F.lit(catalog.can_read(w, r)).alias("can_read"))
+            for r in records
+        ])
+        for w in records
+    }
+    checked = schemas.where(F.col("schema_id").isin(records)).select(
+        F.col("schema_id").alias("writer_id"), F.explode(F.element_at(_by_schema_id(verdicts), F.col("schema_id"))).alias("c")
+    )
     return checked.select("writer_id", "c.reader_id", "c.can_read")
 
 

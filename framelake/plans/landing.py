@@ -110,7 +110,11 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     mine = per_line.select("file_path", "line_no", "line").join(
         candidates.select("file_path", "kept_file_path", "n_lines"), "file_path"
     )
-    kept = per_line.select(F.col("file_path").alias("kept_file_path"), "line_no", F.col("line").alias("kept_line"))
+    # Only files some candidate repeats are needed on the kept side.
+    kept_files = candidates.select(F.col("kept_file_path").alias("file_path")).distinct()
+    kept = per_line.join(kept_files, "file_path", "left_semi").select(
+        F.col("file_path").alias("kept_file_path"), "line_no", F.col("line").alias("kept_line")
+    )
     paired = mine.join(kept, ["kept_file_path", "line_no"], "left")
     same = paired.groupBy("file_path", "kept_file_path", "n_lines").agg(
         F.count(F.when(F.col("line") == F.col("kept_line"), 1)).alias("_equal")
