@@ -32,10 +32,6 @@ def uint_be(b: Column, pos: int, length: int) -> Column:
     return F.conv(F.hex(b.substr(lit_int(pos), lit_int(length))), 16, 10).cast("bigint")
 
 
-def hex_upper(b: Column) -> Column:
-    """Upper-case hex of a binary value; the empty value gives ''."""
-    return F.hex(b)
-
 
 def utf8_text(b: Column) -> Column:
     """Bytes read as UTF-8, each invalid sequence replaced by U+FFFD."""
@@ -61,11 +57,6 @@ def read_varint_sql(body: str, pos: str) -> tuple[str, str]:
     return " | ".join(groups), nbytes
 
 
-def read_varint(body_name: str, pos_name: str) -> tuple[Column, Column]:
-    """``read_varint_sql`` over columns named ``body_name`` and ``pos_name``."""
-    zz, nb = read_varint_sql(f"`{body_name}`", f"`{pos_name}`")
-    return F.expr(zz), F.expr(nb)
-
 
 def unzigzag_sql(zigzag: str) -> str:
     """SQL text of the signed value of a zigzag-coded 64-bit integer."""
@@ -77,10 +68,6 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def unzigzag(zigzag: Column) -> Column:
-    """Signed value of a zigzag-coded 64-bit integer."""
-    return F.shiftrightunsigned(zigzag, 1).bitwiseXOR(F.lit(0).cast("bigint") - zigzag.bitwiseAND(F.lit(1)))
-
 
 def zigzag(value: Column) -> Column:
     """Zigzag coding of a signed 64-bit integer (as a bit pattern in a long)."""

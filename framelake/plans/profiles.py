@@ -24,7 +24,6 @@ from framelake.sources.tables import POSITION
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_MINUTE = 60_000_000
 
 
 def utc_day(ts: Column) -> Column:

@@ -265,3 +265,15 @@ def test_delivery_check_brute_force(spark, sf001):
         if o.outbox_seq in valid:
             n = index.get((o.target_topic, str(int(o.id.strip(" "))).encode(), o.message), 0)
             assert got[o.outbox_seq] == (n, n > 0)
+
+
+def test_quarantine_splits(spark, odd, scratch):
+    env = tables.read_envelopes(spark, odd)
+    trusted, bad = log_jobs.split_valid_envelopes(env, tables.read_topic_configs(spark, odd))
+    assert trusted.count() + env.join(bad.select("topic", "partition", "offset"), ["topic", "partition", "offset"]).count() == env.count()
+    good_dir, bad_dir = landing.ingest_landing(spark, odd, os.path.join(scratch, "ingest"))
+    lines = tables.read_table(spark, odd, "json_landing").count()
+    good, quarantined = spark.read.parquet(good_dir), spark.read.parquet(bad_dir)
+    assert good.count() + quarantined.count() == lines
+    assert quarantined.where(F.col("error").isNull()).count() == 0
+    assert good.schema["id"].dataType.typeName() == "long"
