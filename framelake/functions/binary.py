@@ -58,6 +58,26 @@ def read_varint_sql(body: str, pos: str) -> tuple[str, str]:
 
 
 
+def varint_digits_sql(body: str, pos: str) -> str:
+    """SQL text of the hex digits of the varint at ``pos`` ('' when the body
+    ends first or the varint runs past ten bytes)."""
+    return f"regexp_extract(hex(substr({body}, {pos}, {MAX_VARINT_BYTES})), '{VARINT_HEX_PATTERN}', 1)"
+
+
+def varint_from_digits_sql(digits: str) -> tuple[str, str]:
+    """(zigzag, nbytes) SQL text from a column of matched varint digits.
+
+    The 7-bit groups are folded with ``aggregate`` over just the bytes the
+    varint has, which keeps the generated code per varint small.
+    """
+    nbytes = f"shiftright(length({digits}), 1)"
+    zigzag = (
+        f"aggregate(sequence(0, greatest({nbytes} - 1, 0)), 0L, (acc, i) -> acc | "
+        f"shiftleft(coalesce(CAST(conv(substr({digits}, 2 * i + 1, 2), 16, 10) AS BIGINT), 0L) & 127L, 7 * i))"
+    )
+    return zigzag, nbytes
+
+
 def unzigzag_sql(zigzag: str) -> str:
     """SQL text of the signed value of a zigzag-coded 64-bit integer."""
     return f"(shiftrightunsigned({zigzag}, 1) ^ (0L - ({zigzag} & 1L)))"

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from framelake.functions import avro_schema
-from framelake.functions.binary import read_varint_sql, sql_string, unzigzag_sql, utf8_text
+from framelake.functions.binary import sql_string, unzigzag_sql, utf8_text, varint_digits_sql, varint_from_digits_sql
 from framelake.operators import framing
 from framelake.operators.catalog import SchemaCatalog
 
@@ -97,10 +97,11 @@ class _BodyReader:
         self.s = stages
 
     def varint(self, tag: str, body: str, pos: str, level: int) -> tuple[str, str, int]:
-        zz, nb = read_varint_sql(_q(body), _q(pos))
-        z = self.s.put(level, tag + "_z", zz)
-        n = self.s.put(level, tag + "_n", nb)
-        return z, n, level + 1
+        d = self.s.put(level, tag + "_d", varint_digits_sql(_q(body), _q(pos)))
+        zz, nb = varint_from_digits_sql(_q(d))
+        z = self.s.put(level + 1, tag + "_z", zz)
+        n = self.s.put(level + 1, tag + "_n", nb)
+        return z, n, level + 2
 
     def read(self, node: Any, tag: str, body: str, pos: str, level: int) -> tuple[str, str, int]:
         """Returns (value column, end position column, next free level)."""
