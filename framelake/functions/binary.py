@@ -38,26 +38,6 @@ def utf8_text(b: Column) -> Column:
     return F.make_valid_utf8(b.cast("string"))
 
 
-def read_varint_sql(body: str, pos: str) -> tuple[str, str]:
-    """SQL text reading an Avro varint at 1-based ``pos`` of ``body``.
-
-    ``body`` and ``pos`` are SQL expressions (usually quoted column names).
-    Returns ``(zigzag, nbytes)``: the raw zigzag-coded 64-bit value and the
-    number of bytes it takes.  ``nbytes`` is 0 when the body ends before the
-    varint does or when it runs past ten bytes, and null when ``body`` or
-    ``pos`` is null.  Built as text so that a whole read is one expression,
-    parsed once by Spark.
-    """
-    digits = f"regexp_extract(hex(substr({body}, {pos}, {MAX_VARINT_BYTES})), '{VARINT_HEX_PATTERN}', 1)"
-    nbytes = f"shiftright(length({digits}), 1)"
-    groups = [
-        f"shiftleft(coalesce(cast(conv(substr({digits}, {2 * i + 1}, 2), 16, 10) AS BIGINT), 0L) & 127L, {7 * i})"
-        for i in range(MAX_VARINT_BYTES)
-    ]
-    return " | ".join(groups), nbytes
-
-
-
 def varint_digits_sql(body: str, pos: str) -> str:
     """SQL text of the hex digits of the varint at ``pos`` ('' when the body
     ends first or the varint runs past ten bytes)."""
