@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framelake.operators import decoding
-from framelake.operators.common import distinct_positions, latest_reader_id, with_topic_reader
+from framelake.operators.common import latest_reader_id, with_topic_reader
 from framelake.plans.decode_jobs import load_catalog
 from framelake.sources import tables, workspace
 from framelake.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, POSITION

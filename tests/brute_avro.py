@@ -80,3 +80,13 @@ def frame_of(value: bytes | None):
 
 def load_schemas(rows) -> dict[int, dict]:
     return {int(r["schema_id"]): json.loads(r["schema_json"]) for r in rows}
+
+
+def strict_decimal(text: str):
+    """The signed 64-bit integer written as '-'? then ASCII digits, else None."""
+    import re
+
+    if text is None or not re.fullmatch(r"-?[0-9]+", text):
+        return None
+    value = int(text)
+    return value if -(2**63) <= value < 2**63 else None

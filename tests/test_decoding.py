@@ -137,10 +137,8 @@ def test_project_typed(spark, brute):
         rid = rec["id"]
         failed = False
         if isinstance(rid, str):
-            s = rid.strip(" \t\n\r\f\v")
-            ok = s.lstrip("-").isdigit() and s.count("-") <= 1 and (not s.startswith("-") or len(s) > 1) and s.isascii()
-            ok = ok and (s[0] == "-" or s[0].isdigit()) and -(2**63) <= int(s) < 2**63 if ok else False
-            rid, failed = (int(s), False) if ok else (None, True)
+            rid = BA.strict_decimal(rid.strip(" \t\n\r\f\v"))
+            failed = rid is None
         exp.append(tuple(norm(x) for x in (e.topic, e.partition, e.offset, rid, rec["message"], failed)))
     assert_same_rows(rows_of_spark(decode_jobs.project_typed(spark, data_dir)), sorted(exp, key=repr))
 

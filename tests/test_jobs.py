@@ -1,15 +1,12 @@
 """Batch jobs without reference SQL: brute-force and law checks."""
 
 import datetime as dt
-import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 import brute_avro as BA
 from compare import assert_same_rows, duckdb_rows, rows_of_spark
-from framelake.functions import avro_schema
 from framelake.functions.kafka import default_partition, murmur2
 from framelake.plans import decode_jobs, inspect, landing, log_jobs, profiles, publish
 from framelake.sources import tables
@@ -116,10 +113,8 @@ def test_upsert_brute_force(spark, sf001):
         pos = (e.topic, e.partition, e.offset)
         if e.value is None:
             text = None if e.key is None else bytes(e.key).decode("utf-8", errors="replace")
-            if text is None or not text.lstrip("-").isdigit() or text.count("-") > 1 or (text.startswith("-") is False and "-" in text):
-                continue
-            ident = int(text)
-            if not -(2**63) <= ident < 2**63:
+            ident = BA.strict_decimal(text)
+            if ident is None:
                 continue
             event = (e.timestamp, *pos, True, None)
         else:
