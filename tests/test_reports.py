@@ -103,3 +103,37 @@ def test_id_presence_across_topics(spark, odd):
         counts[r.id][0 if r.topic == "topic" else 1] += 1
     exp = sorted(((i, a, b, a > 0 and b > 0) for i, (a, b) in counts.items()), key=repr)
     assert_same_rows(got, exp)
+
+
+def _python_verdict(line: str):
+    """(id, message, error) for a landed line by Python's JSON parser,
+    with the non-standard NaN and Infinity literals rejected."""
+    import json
+
+    def reject(_name):
+        raise ValueError("not standard JSON")
+
+    try:
+        doc = json.loads(line, parse_constant=reject)
+    except ValueError:
+        return None, None, "not_json"
+    if not isinstance(doc, dict):
+        return None, None, "not_json"
+    ident = doc.get("id")
+    if type(ident) is not int or not -(2**63) <= ident < 2**63:
+        return None, None, "bad_id"
+    message = doc.get("message")
+    if not isinstance(message, str):
+        return None, None, "bad_message"
+    return ident, message, None
+
+
+def test_json_landing_ingest_matches_python_json(spark, odd, sf001):
+    for data_dir in (sf001, odd):
+        got = rows_of_spark(landing.json_landing_ingest(spark, data_dir))
+        exp = sorted(
+            (tuple(norm(x) for x in (r.file_path, r.line_no, *_python_verdict(r.line))) for r in
+             tables.read_table(spark, data_dir, "json_landing").collect()),
+            key=repr,
+        )
+        assert_same_rows(got, exp)
