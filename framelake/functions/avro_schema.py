@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 
 PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 
+# Logical types decoded to Spark's date and timestamp types, by base type.
+LOGICAL_TYPES = {"int": ("date",), "long": ("timestamp-millis", "timestamp-micros")}
+
 # Attributes kept by the Parsing Canonical Form, in the order the
 # specification prescribes.
 CANONICAL_ATTRIBUTES = ("name", "type", "fields", "symbols", "items", "values", "size")
@@ -117,6 +120,8 @@ def parse(schema: Any, namespace: str | None = None, names: dict | None = None)
     if kind == "map":
         return {"type": "map", "values": parse(schema["values"], namespace, names)}
     if kind in PRIMITIVES:
+        if schema.get("logicalType") in LOGICAL_TYPES.get(kind, ()):
+            return {"type": kind, "logicalType": schema["logicalType"]}
         return kind
     full = _full_name(kind, namespace)
     if full in names:
@@ -133,6 +138,8 @@ def _canonical(node: Any, seen: set) -> str:
     if isinstance(node, str):
         return json.dumps(node, ensure_ascii=False)
     kind = node["type"]
+    if kind in PRIMITIVES:
+        return json.dumps(kind)
     if kind == "union":
         return "[" + ",".join(_canonical(b, seen) for b in node["branches"]) + "]"
     if kind in ("record", "enum", "fixed"):
@@ -258,9 +265,18 @@ def resolve(writer: dict, reader: dict) -> list[FieldPlan] | None:
     return plans
 
 
+def logical_type(node: Any) -> str | None:
+    return node.get("logicalType") if isinstance(node, dict) else None
+
+
 def spark_type(node: Any) -> T.DataType:
     """Spark type a decoded Avro value lands in."""
     kind = type_name(node)
+    logical = logical_type(node)
+    if logical == "date":
+        return T.DateType()
+    if logical in ("timestamp-millis", "timestamp-micros"):
+        return T.TimestampType()
     simple = {
         "null": T.NullType(),
         "boolean": T.BooleanType(),

@@ -119,6 +119,13 @@ class _BodyReader:
             if kind == "int":
                 ok = f"{ok} AND {_q(n)} <= 5 AND {value} BETWEEN {-(2**31)} AND {2**31 - 1}"
                 value = f"CAST({value} AS INT)"
+            logical = avro_schema.logical_type(node)
+            if logical == "date":
+                value = f"date_from_unix_date({value})"
+            elif logical == "timestamp-millis":
+                value = f"timestamp_millis({value})"
+            elif logical == "timestamp-micros":
+                value = f"timestamp_micros({value})"
             v = s.put(lv, tag + "_v", f"CASE WHEN {ok} THEN {value} END")
             e = s.put(lv, tag + "_e", f"CASE WHEN {ok} THEN {p} + {_q(n)} END")
             return v, e, lv + 1
@@ -133,6 +140,13 @@ class _BodyReader:
             v = s.put(lv, tag + "_v", f"CASE WHEN {ok} THEN {value} END")
             e = s.put(lv, tag + "_e", f"CASE WHEN {ok} THEN {_q(st)} + CAST({_q(ln)} AS INT) END")
             return v, e, lv + 1
+        if kind in ("float", "double"):
+            size = 4 if kind == "float" else 8
+            ok = f"octet_length({b}) - {p} + 1 >= {size}"
+            bits = s.put(level, tag + "_bits", f"CASE WHEN {ok} THEN {_ieee_bits_sql(b, p, size)} END")
+            v = s.put(level + 1, tag + "_v", _ieee_value_sql(_q(bits), kind))
+            e = s.put(level + 1, tag + "_e", f"CASE WHEN {_q(bits)} IS NOT NULL THEN {p} + {size} END")
+            return v, e, level + 2
         if kind == "boolean":
             byte = f"CAST(conv(hex(substr({b}, {p}, 1)), 16, 10) AS INT)"
             v = s.put(level, tag + "_v", f"{byte} = 1")
@@ -200,6 +214,35 @@ class _BodyReader:
         return v, e, top + 1
 
 
+def _ieee_bits_sql(body: str, pos: str, size: int) -> str:
+    """The little-endian IEEE 754 word at ``pos`` as a signed 64-bit integer."""
+    hx = f"hex(substr({body}, {pos}, {size}))"
+    big_endian = "concat(" + ", ".join(f"substr({hx}, {2 * i + 1}, 2)" for i in reversed(range(size))) + ")"
+    return f"CAST(conv({big_endian}, 16, -10) AS BIGINT)"
+
+
+def _ieee_value_sql(bits: str, kind: str) -> str:
+    """SQL text turning IEEE 754 bits into the number, exactly: the
+    significand and the power of two are each exact in a double."""
+    if kind == "double":
+        sign_bit, exp_bits, frac_bits, bias = 63, 11, 52, 1023
+    else:
+        sign_bit, exp_bits, frac_bits, bias = 31, 8, 23, 127
+    exp_max = (1 << exp_bits) - 1
+    exp = f"(shiftrightunsigned({bits}, {frac_bits}) & {exp_max}L)"
+    frac = f"({bits} & {(1 << frac_bits) - 1}L)"
+    magnitude = (
+        f"CASE WHEN {exp} = {exp_max} THEN CASE WHEN {frac} = 0 THEN CAST('Infinity' AS DOUBLE) ELSE CAST('NaN' AS DOUBLE) END "
+        f"WHEN {exp} = 0 THEN CAST({frac} AS DOUBLE) * power(2D, {1 - bias - frac_bits}) "
+        f"ELSE (1D + CAST({frac} AS DOUBLE) / power(2D, {frac_bits})) * power(2D, {exp} - {bias}) END"
+    )
+    negative = f"(shiftrightunsigned({bits}, {sign_bit}) & 1L) = 1"
+    value = f"CASE WHEN {negative} THEN -({magnitude}) ELSE {magnitude} END"
+    if kind == "float":
+        value = f"CAST({value} AS FLOAT)"
+    return f"CASE WHEN {bits} IS NOT NULL THEN {value} END"
+
+
 @dataclass
 class Decoded:
     """A DataFrame carrying decode columns, with accessors for the results."""

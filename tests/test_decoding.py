@@ -280,3 +280,71 @@ def test_frame_cases(spark, catalog):
         None, "bad_frame", "bad_frame", "bad_frame", "unknown_schema", "malformed_body"
     ]
     assert got[0].id is None and got[0].message is None
+
+
+# A made-up schema with the remaining primitive and logical types.
+WIDE_SCHEMA = json.dumps({
+    "type": "record", "name": "Wide", "namespace": "test",
+    "fields": [
+        {"name": "f", "type": "float"},
+        {"name": "d", "type": "double"},
+        {"name": "day", "type": {"type": "int", "logicalType": "date"}},
+        {"name": "ms", "type": {"type": "long", "logicalType": "timestamp-millis"}},
+        {"name": "us", "type": {"type": "long", "logicalType": "timestamp-micros"}},
+        {"name": "flag", "type": "boolean"},
+        {"name": "kind", "type": {"type": "enum", "name": "Kind", "symbols": ["A", "B", "C"]}},
+        {"name": "raw", "type": {"type": "fixed", "name": "Three", "size": 3}},
+        {"name": "n", "type": "int"},
+    ],
+})
+
+
+def _zigzag_varint(x: int) -> bytes:
+    z = (x << 1) ^ (x >> 63)
+    z &= (1 << 64) - 1
+    out = bytearray()
+    while True:
+        if z < 0x80:
+            out.append(z)
+            return bytes(out)
+        out.append((z & 0x7F) | 0x80)
+        z >>= 7
+
+
+def test_wide_types_decode(spark):
+    import datetime as dt
+    import math
+    import struct
+
+    catalog = SchemaCatalog.from_rows([{"schema_id": 10, "subject": "wide-value", "version": 1, "schema_json": WIDE_SCHEMA}])
+    cases = [
+        (3.25, 1.5, 0, 0, 0, True, 0, b"abc", 0),
+        (-0.0, -2.25, 19000, 1_700_000_000_123, 1_700_000_000_123_456, False, 2, b"\x00\xff\x10", -5),
+        (1e-45, 5e-324, -1, -1, -1, True, 1, b"xyz", 2**31 - 1),
+        (float("inf"), float("-inf"), 1, 1, 1, False, 0, b"\x01\x02\x03", -(2**31)),
+        (float("nan"), 1.7976931348623157e308, 2, 2, 2, True, 1, b"qqq", 7),
+        (1.17549435e-38, 2.2250738585072014e-308, 3, 3, 3, False, 2, b"aaa", 8),
+    ]
+    values = []
+    for f, d, day, ms, us, flag, kind, raw, n in cases:
+        body = (struct.pack("<f", f) + struct.pack("<d", d) + _zigzag_varint(day) + _zigzag_varint(ms)
+                + _zigzag_varint(us) + bytes([1 if flag else 0]) + _zigzag_varint(kind) + raw + _zigzag_varint(n))
+        values.append(bytes.fromhex("000000000A") + body)
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")
+    dec = decoding.decode(df, catalog, 10)
+    names = ["f", "d", "day", "ms", "us", "flag", "kind", "raw", "n"]
+    rows = {r.i: r for r in dec.df.select("i", *[dec.field(x).alias(x) for x in names], dec.error.alias("error")).collect()}
+    epoch = dt.datetime(1970, 1, 1)
+    for i, (f, d, day, ms, us, flag, kind, raw, n) in enumerate(cases):
+        r = rows[i]
+        assert r.error is None
+        want_f = struct.unpack("<f", struct.pack("<f", f))[0]
+        assert (math.isnan(r.f) and math.isnan(want_f)) or (r.f == want_f and math.copysign(1, r.f) == math.copysign(1, want_f))
+        assert r.d == d or (math.isnan(r.d) and math.isnan(d))
+        assert r.day == dt.date(1970, 1, 1) + dt.timedelta(days=day)
+        assert r.ms == epoch + dt.timedelta(milliseconds=ms)
+        assert r.us == epoch + dt.timedelta(microseconds=us)
+        assert (r.flag, r.kind, bytes(r.raw), r.n) == (flag, "ABC"[kind], raw, n)
+    # Truncated inside the double: malformed.
+    short = spark.createDataFrame([(0, values[0][:9])], "i int, value binary")
+    assert decoding.decode(short, catalog, 10).df.select(decoding.ERROR).first()[0] == "malformed_body"
