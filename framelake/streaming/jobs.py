@@ -229,8 +229,22 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def minute_counts(stream: DataFrame, run: str, trigger=None) -> str:
-    deduped = stream.select(*POSITION, "timestamp").dropDuplicates(POSITION)
+def drop_copies(stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+    """Drop redelivered copies of a log position from a stream.
+
+    Without ``copy_horizon`` every position seen is kept in the state store,
+    so a copy arriving at any time is dropped (exact, state grows with the
+    log).  With a horizon such as ``"3 days"``, copies are dropped when they
+    arrive within that much event time of the first occurrence, and state
+    older than the watermark is evicted, which bounds the state.
+    """
+    if copy_horizon is None:
+        return stream.dropDuplicates(POSITION)
+    return stream.withWatermark("timestamp", copy_horizon).dropDuplicatesWithinWatermark(POSITION)
+
+
+def minute_counts(stream: DataFrame, run: str, trigger=None, copy_horizon: str | None = None) -> str:
+    deduped = drop_copies(stream.select(*POSITION, "timestamp"), copy_horizon)
     counts = deduped.groupBy("topic", F.window("timestamp", "1 minute").alias("w")).agg(F.count("*").alias("records"))
     counts = counts.select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
     q, out = _changelog_sink(counts, run, "minute_counts", trigger)
@@ -271,9 +285,9 @@ def minute_counts_with_watermark(spark: SparkSession, data_dir: str, delay: str
     return spark.read.parquet(minute_counts_watermarked(tables.stream_envelopes(spark, data_dir), run, delay))
 
 
-def dedupe_stream(stream: DataFrame, run: str, trigger=None) -> str:
+def dedupe_stream(stream: DataFrame, run: str, trigger=None, copy_horizon: str | None = None) -> str:
     out = workspace.sub(run, "positions")
-    deduped = stream.dropDuplicates(POSITION).select(*POSITION, "key", "value", "timestamp", "timestampType")
+    deduped = drop_copies(stream, copy_horizon).select(*POSITION, "key", "value", "timestamp", "timestampType")
     await_all(_file_sink(deduped, out, workspace.sub(run, "checkpoints", "positions"), trigger=trigger))
     return out
 

@@ -126,3 +126,12 @@ def test_json_landing_reads_back(spark, sf0001, scratch):
     got = streaming.land_json_records(spark, sf0001, run_dir=os.path.join(scratch, "j"))
     batch = decode_jobs.decode_by_id(spark, sf0001).where(F.col("error").isNull()).select("id", "message")
     assert_same_rows(rows_of_spark(got), rows_of_spark(batch))
+
+
+def test_dedupe_with_a_copy_horizon(spark, odd, split_log, scratch):
+    """With a horizon wider than the log's time span, bounded-state dedupe
+    drops the same copies as the exact one."""
+    out = _run_twice(spark, split_log, scratch, "horizon",
+                     lambda s, run: streaming.dedupe_stream(s, run, copy_horizon="30 days"))
+    expected = log_jobs.dedupe(tables.read_envelopes(spark, odd))
+    assert_same_rows(rows_of_spark(spark.read.parquet(out)), rows_of_spark(expected))
