@@ -1,0 +1 @@
+"""Column expressions and the Avro schema model."""

@@ -1,0 +1 @@
+"""Schema catalog, framing, decoding, encoding and shared DataFrame helpers."""

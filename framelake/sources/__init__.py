@@ -1,0 +1 @@
+"""Readers for the log, its archive and the other tables; work folders."""
