@@ -135,3 +135,32 @@ def test_dedupe_with_a_copy_horizon(spark, odd, split_log, scratch):
                      lambda s, run: streaming.dedupe_stream(s, run, copy_horizon="30 days"))
     expected = log_jobs.dedupe(tables.read_envelopes(spark, odd))
     assert_same_rows(rows_of_spark(spark.read.parquet(out)), rows_of_spark(expected))
+
+
+def test_watermarked_minute_counts_drop_late_rows(spark, scratch):
+    import datetime as dt
+
+    # Made-up envelopes: two batches, the second holding a row far behind
+    # the watermark and a row for a new minute.
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+
+    def rows(offsets_and_minutes):
+        return [(b"k", b"v", "topic", 0, o, t0 + dt.timedelta(minutes=m), 0) for o, m in offsets_and_minutes]
+
+    src = os.path.join(scratch, "src")
+    first = rows([(0, 0), (1, 0), (2, 1), (3, 30)])
+    second = rows([(4, 2), (5, 45), (5, 45)])  # minute 2 is late; offset 5 is redelivered
+    spark.createDataFrame(first, tables.ENVELOPE_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "a"))
+    spark.createDataFrame(second, tables.ENVELOPE_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "b"))
+    files = sorted(os.path.join(src, d, f) for d in ("a", "b") for f in os.listdir(os.path.join(src, d)) if f.endswith(".parquet"))
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    run = os.path.join(scratch, "run")
+    outs = []
+    for f in files:
+        os.link(f, os.path.join(feed, os.path.basename(os.path.dirname(f)) + "-" + os.path.basename(f)))
+        outs.append(streaming.minute_counts_watermarked(tables.stream_envelope_archive(spark, feed), run))
+    got = {(r.window_start.minute, r.records) for r in spark.read.parquet(outs[-1]).collect()}
+    # Minutes 0, 1 and 30 close once the watermark passes 45 - 10 minutes;
+    # the late row for minute 2 is dropped; minute 45 is still open.
+    assert got == {(0, 2), (1, 1), (30, 1)}
