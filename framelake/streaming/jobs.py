@@ -61,13 +61,37 @@ def _quarantine(dec: decoding.Decoded, run: str, trigger=None) -> StreamingQuery
 PINNED_READER = 3
 
 
+def land_decoded(dec: decoding.Decoded, good, run: str, name: str, write, trigger=None) -> str:
+    """Land decoded records and quarantine failures from one micro-batch pass.
+
+    The batch is decoded once and cached for its two writes; each write
+    overwrites a folder named after the batch id, so a replayed batch
+    replaces its output instead of duplicating it.
+    """
+    out, quarantine = workspace.sub(run, name), workspace.sub(run, "quarantine")
+    rows = dec.df.where(F.col("value").isNotNull()).select(*POSITION, dec.error.alias("error"), *good)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write(batch.where(F.col("error").isNull()).select(*[c for c in batch.columns if c not in (*POSITION, "error")]),
+              workspace.sub(out, f"batch_id={batch_id}"))
+        batch.where(F.col("error").isNotNull()).select(*POSITION, "error").write.mode("overwrite").parquet(
+            workspace.sub(quarantine, f"batch_id={batch_id}")
+        )
+        batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", workspace.sub(run, "checkpoints", name))
+    await_all(_start(writer, trigger))
+    return out
+
+
 def land_event_struct(stream: DataFrame, catalog, run: str, reader_id: int = PINNED_READER, trigger=None) -> str:
+    """``Event`` structs as gzip Parquet, one folder per micro-batch."""
     dec = decoding.decode(stream, catalog, reader_id)
-    events = dec.df.where(dec.ok).select(dec.record(reader_id).alias("Event"))
-    out = workspace.sub(run, "events")
-    q = _file_sink(events, out, workspace.sub(run, "checkpoints", "events"), trigger=trigger, compression="gzip")
-    await_all(q, _quarantine(dec, run, trigger))
-    return out
+    return land_decoded(
+        dec, [dec.record(reader_id).alias("Event")], run, "events",
+        lambda df, path: df.write.mode("overwrite").option("compression", "gzip").parquet(path), trigger,
+    )
 
 
 def land_event_struct_gzip(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -76,7 +100,7 @@ def land_event_struct_gzip(spark: SparkSession, data_dir: str, run_dir: str | No
     gzip Parquet; returns the landed rows."""
     run = run_dir or workspace.new_run_dir(spark, "event-struct")
     out = land_event_struct(tables.stream_envelopes(spark, data_dir, max_files_per_trigger), load_catalog(spark, data_dir), run)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("Event")
 
 
 def land_envelopes(stream: DataFrame, catalog, reader_id: int, run: str, trigger=None) -> str:
@@ -106,12 +130,12 @@ TYPED_JSON_SCHEMA = "id bigint, message string"
 
 
 def land_json(stream: DataFrame, catalog, run: str, trigger=None) -> str:
+    """Typed records as JSON Lines, one folder per micro-batch."""
     dec = decoding.decode(stream, catalog, TYPED_READER)
-    records = dec.df.where(dec.ok).select(dec.field("id").alias("id"), dec.field("message").alias("message"))
-    out = workspace.sub(run, "records")
-    q = _file_sink(records, out, workspace.sub(run, "checkpoints", "records"), fmt="json", trigger=trigger)
-    await_all(q, _quarantine(dec, run, trigger))
-    return out
+    return land_decoded(
+        dec, [dec.field("id").alias("id"), dec.field("message").alias("message")], run, "records",
+        lambda df, path: df.write.mode("overwrite").json(path), trigger,
+    )
 
 
 def land_json_records(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -120,7 +144,7 @@ def land_json_records(spark: SparkSession, data_dir: str, run_dir: str | None =
     files read back."""
     run = run_dir or workspace.new_run_dir(spark, "json-records")
     out = land_json(tables.stream_envelopes(spark, data_dir), load_catalog(spark, data_dir), run)
-    return spark.read.schema(TYPED_JSON_SCHEMA).json(out)
+    return spark.read.schema(TYPED_JSON_SCHEMA).json(out).select("id", "message")
 
 
 DEFAULT_PREFIX = "received: "

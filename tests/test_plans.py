@@ -42,12 +42,11 @@ def test_landed_events_are_gzip_in_the_footer(spark, sf0001, scratch):
     out = streaming.land_event_struct(
         tables.stream_envelopes(spark, sf0001), decode_jobs.load_catalog(spark, sf0001), os.path.join(scratch, "gz")
     )
-    files = [os.path.join(out, f) for f in os.listdir(out) if f.endswith(".parquet")]
+    files = [os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs if f.endswith(".parquet")]
     assert files
     for f in files:
-        meta = pq.ParquetFile(f).metadata
-        if meta.num_row_groups:
-            assert meta.row_group(0).column(0).compression == "GZIP"
-    schema = spark.read.parquet(out).schema
-    assert [f.name for f in schema.fields] == ["Event"]
-    assert [f.name for f in schema["Event"].dataType.fields] == ["id", "message"]
+        pf = pq.ParquetFile(f)
+        assert pf.schema_arrow.names == ["Event"]
+        assert [c.name for c in pf.schema_arrow.field("Event").type] == ["id", "message"]
+        if pf.metadata.num_row_groups:
+            assert pf.metadata.row_group(0).column(0).compression == "GZIP"
