@@ -14,5 +14,5 @@ def save(df: DataFrame, name: str) -> DataFrame:
     gives the planner its real size, so that only small tables get broadcast.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

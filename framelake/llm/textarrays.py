@@ -50,17 +50,24 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         first = last
 
 
-def word_borders(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the index of its first word (one entry more than texts)."""
+def word_borders(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the index of its first word (one entry more than texts).
+
+    ``cuts`` names bytes at which a new word begins without a separator.
+    """
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~separators[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside[:-1]
     before[offsets] = False  # a word does not run on into the next text
+    if cuts is not None:
+        before[cuts] = False
     starts = np.flatnonzero(inside & ~before)
     after = np.zeros(len(data) + 1, bool)
     after[:-1] = inside[1:]
     after[np.maximum(offsets[1:], 1) - 1] = False
+    if cuts is not None:
+        after[cuts - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
