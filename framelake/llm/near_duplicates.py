@@ -30,6 +30,8 @@ SHINGLE = 5
 #: Shingles that one task compares for repeats, and that a group of documents has at most, about.
 BUCKET, GROUP = 500_000, 200_000
 GROUP_DOCUMENTS = 1000
+#: Shingles in common up to which two groups are compared by the members that have them.
+FEW = 16
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -112,8 +114,8 @@ def group_sets(sets: DataFrame) -> DataFrame:
     least = F.floor((F.floor((4 * size + 4) / 5) + 9) / 10)  # what linked sets share at least of what they put forward
     room = (F.size("found") - least + 1).cast("int")
     kept = listed.join(owners, "owner").withColumn("room", room).where("room > 0")
-    shingles = F.col("found.shingle")
-    keyed = save(kept.select("owner", "rep", "n", F.slice(shingles, F.lit(1), F.col("room")).alias("shingles"), F.array_min(shingles).alias("key")), "candidates")
+    shingles = F.slice(F.col("found.shingle"), F.lit(1), F.col("room"))
+    keyed = save(kept.select("owner", "rep", "n", shingles.alias("shingles"), F.array_min("found.shingle").alias("key")), "candidates")
     parts = keyed.groupBy("key").agg(F.ceil(F.greatest(F.sum("n") / GROUP, F.count(F.lit(1)) / GROUP_DOCUMENTS)).alias("parts"))
     return save(keyed.join(parts, "key").select("owner", "rep", "n", "shingles", F.xxhash64("key", F.pmod(F.xxhash64("owner"), "parts")).alias("grp")), "groups")
 
@@ -148,18 +150,29 @@ def _links(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 def find_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """(a, b): pairs of owners that connect the same sets as all links together."""
-    matrix = groups.select("grp", F.explode("shingles").alias("shingle")).distinct()
-    across = matrix.select("shingle", F.col("grp").alias("g")).join(matrix.select("shingle", F.col("grp").alias("h")), "shingle").where("g < h").select("g", "h").distinct()
-    within = groups.groupBy("grp").count().where("count > 1").select(F.col("grp").alias("g"), F.col("grp").alias("h"))
-    pairs = save(across.unionByName(within), "group-pairs")
+    entries = save(groups.select("owner", "grp", F.explode("shingles").alias("shingle")), "entries")
+    matrix = entries.select("grp", "shingle").distinct()
+    meets = save(matrix.select("shingle", F.col("grp").alias("g")).join(matrix.select("shingle", F.col("grp").alias("h")), "shingle").where("g < h"), "meets")
+    common = save(meets.groupBy("g", "h").agg(F.count(F.lit(1)).alias("common")), "common")
+    members = groups.select("owner", "grp")
+
+    def side(pairs: DataFrame, own: str) -> DataFrame:
+        return pairs.withColumn("grp", F.col(own)).withColumn("first", F.lit(own == "g"))
+
+    # Groups with little in common send only their members that have some of it.
+    few = meets.join(common.where(F.col("common") <= FEW), ["g", "h"]).select("g", "h", "shingle")
+    some = side(few, "g").unionByName(side(few, "h")).join(entries, ["grp", "shingle"]).select("g", "h", "first", "owner").distinct()
+    many = common.where(F.col("common") > FEW).select("g", "h")
+    several = groups.groupBy("grp").count().where("count > 1").select(F.col("grp").alias("g"), F.col("grp").alias("h"))
+    every = side(many.unionByName(several), "g").unionByName(side(many, "h")).join(members, "grp").select("g", "h", "first", "owner")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = pa.array([x.tobytes() for x in shingle_sets(batch["text"])], pa.binary())
-            yield pa.record_batch([batch["owner"], batch["grp"], own], ["owner", "grp", "shingles"])
+            yield pa.record_batch([batch["owner"], own], ["owner", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("rep"), "text").join(groups.select("rep", "owner", "grp"), "rep").select("owner", "grp", "text")
-    full = save(texts.mapInArrow(collect, "owner bigint, grp bigint, shingles binary"), "full-sets")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("rep"), "text").join(groups.select("rep", "owner"), "rep").select("owner", "text")
+    full = save(texts.mapInArrow(collect, "owner bigint, shingles binary"), "full-sets")
 
     def open_groups(table: pa.Table) -> pa.Table:
         owners = np.array(table["owner"].to_numpy())
@@ -179,8 +192,7 @@ def find_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
         joined = labels != owners
         return pa.table({"a": owners[joined], "b": labels[joined]})
 
-    sides = pairs.select("g", "h", F.col("g").alias("grp"), F.lit(True).alias("first")).unionByName(pairs.where("g != h").select("g", "h", F.col("h").alias("grp"), F.lit(False).alias("first")))
-    return sides.join(full, "grp").groupBy("g", "h").applyInArrow(open_groups, "a bigint, b bigint")
+    return some.unionByName(every).join(full, "owner").groupBy("g", "h").applyInArrow(open_groups, "a bigint, b bigint")
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
