@@ -154,3 +154,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = predict(docs, fit(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def keep_clear(docs: DataFrame, filters: Filters, least: float = CLEAR) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is clearly in one of the learned languages."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(identify(filters, batch["text"])[1] >= least))
+
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    return lettered.mapInArrow(choose, docs.schema) if filters.languages else lettered
