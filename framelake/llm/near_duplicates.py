@@ -6,8 +6,8 @@ shingles occur in which group; two groups are opened, that is their documents
 compared, only if the matrix leaves room for a link between them.
 
 No link is lost.  Linked sets share at least four fifths of the larger one, so
-among the shingles with the smallest hashes, a fifth and some more of each set,
-they still share some.  Only those enter the matrix, and of them only the ones
+among the shingles with the smallest hashes, about half of each set, they still
+share nearly half.  Only those enter the matrix, and of them only the ones
 that another text has too, without as many of the most frequent ones as a set
 can do without.  Equal sets count as one throughout.
 """
@@ -29,7 +29,7 @@ from framelake.sources.tables import read_table
 SHINGLE = 5
 #: Shingles that one task compares for repeats, and that a group of documents has at most, about.
 BUCKET, GROUP = 500_000, 200_000
-GROUP_DOCUMENTS = 1000
+GROUP_DOCUMENTS = 2000
 #: Shingles in common up to which two groups are compared by the members that have them.
 FEW = 16
 
@@ -50,7 +50,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _spare(n: np.ndarray) -> np.ndarray:
     """How many shingles beyond the necessary a set of ``n`` puts forward."""
-    return (n + 9) // 10
+    return (3 * n + 9) // 10
 
 
 def described_sets(docs: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def group_sets(sets: DataFrame) -> DataFrame:
     owners = sets.where("n > 0").groupBy("owner").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"))
     listed = repeated_shingles(sets).groupBy("owner").agg(F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("found"))
     size = F.col("n")
-    least = F.floor((F.floor((4 * size + 4) / 5) + 9) / 10)  # what linked sets share at least of what they put forward
+    least = F.floor((3 * F.floor((4 * size + 4) / 5) + 9) / 10)  # what linked sets share at least of what they put forward
     room = (F.size("found") - least + 1).cast("int")
     kept = listed.join(owners, "owner").withColumn("room", room).where("room > 0")
     shingles = F.slice(F.col("found.shingle"), F.lit(1), F.col("room"))
