@@ -89,17 +89,17 @@ def default_partition(key: Column, partitions: Column | int) -> Column:
 
 
 # Decimal text of a signed 64-bit integer: optional '-', then digits.
-DECIMAL_ID_PATTERN = r"^-?[0-9]+$"
+DECIMAL_ID_PATTERN = r"^-?[0-9]+\z"
 
 
 def strip_spaces(text: Column) -> Column:
     """Remove surrounding ASCII spaces."""
-    return F.regexp_replace(text, r"^ +| +$", "")
+    return F.regexp_replace(text, r"^ +| +\z", "")
 
 
 def strip_ascii_whitespace(text: Column) -> Column:
     """Remove surrounding ASCII white space (space, tab, line breaks, FF, VT)."""
-    return F.regexp_replace(text, r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$", "")
+    return F.regexp_replace(text, r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z", "")
 
 
 def decimal_id(text: Column) -> Column:

@@ -15,9 +15,6 @@ from pyspark.sql import DataFrame
 
 from framelake.functions import avro_schema
 
-# A catalog larger than this is not a schema catalog; refuse to plan on it.
-MAX_CATALOG_ENTRIES = 10_000
-
 # Subjects named "<topic>-key" hold key schemas, never value records.
 KEY_SUBJECT_SUFFIX = "-key"
 
@@ -61,9 +58,7 @@ class SchemaCatalog:
 
     @classmethod
     def from_table(cls, schemas: DataFrame) -> "SchemaCatalog":
-        rows = schemas.select("schema_id", "subject", "version", "schema_json").limit(MAX_CATALOG_ENTRIES + 1).collect()
-        if len(rows) > MAX_CATALOG_ENTRIES:
-            raise ValueError(f"schema catalog has more than {MAX_CATALOG_ENTRIES} entries")
+        rows = schemas.select("schema_id", "subject", "version", "schema_json").collect()
         return cls.from_rows([r.asDict() for r in rows])
 
     @property

@@ -8,19 +8,6 @@ from pyspark.sql import functions as F
 from framelake.operators.catalog import SchemaCatalog
 from framelake.sources.tables import POSITION
 
-# Dimension tables (topic settings, catalog lookups) are broadcast only when
-# a count proves them this small; otherwise the planner shuffles as usual.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for ``df`` after checking that it has at most ``max_rows`` rows."""
-    if df.isStreaming:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def distinct_positions(env: DataFrame, *cols: str) -> DataFrame:
     """One row per log position (topic, partition, offset).
 
@@ -49,7 +36,7 @@ def topic_readers(topic_configs: DataFrame, schemas: DataFrame) -> DataFrame:
 
 def with_topic_reader(env: DataFrame, topic_configs: DataFrame, schemas: DataFrame) -> DataFrame:
     """Attach each record's reader schema id from its topic's settings."""
-    readers = broadcast_if_small(topic_readers(topic_configs, schemas))
+    readers = topic_readers(topic_configs, schemas)
     return env.join(readers, "topic", "left")
 
 

@@ -357,23 +357,14 @@ def _promote(col: Column, wtype: T.DataType, rtype: T.DataType) -> Column:
         return col
     if isinstance(wtype, T.BinaryType) and isinstance(rtype, T.StringType):
         return utf8_text(col)
+    if isinstance(wtype, T.StructType) and isinstance(rtype, T.StructType):
+        # Inner records are matched by field name too, as a cast would not do.
+        written = {f.name: f.dataType for f in wtype}
+        fields = [_promote(col[f.name], written[f.name], f.dataType) if f.name in written else F.lit(None).cast(f.dataType) for f in rtype]
+        return F.when(col.isNotNull(), F.struct(*(x.alias(f.name) for x, f in zip(fields, rtype))))
     return col.cast(rtype)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than the
-    cluster has cores (a small table in one file or row group), so the
-    CPU-bound decode uses every core.  Large inputs already scan in many
-    partitions and are left alone, so no shuffle is added at scale; streams
-    keep their source partitioning."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode(
     df: DataFrame,
     catalog: SchemaCatalog,
@@ -392,7 +383,6 @@ def decode(
     written with ``bare_schema``) or SKIP_HEADER (five bytes dropped
     unchecked, body written with ``fixed_schema``, leftover bytes ignored).
     """
-    df = spread_small_input(df)
     v = _c(value)
     writers = catalog.value_schemas
     st = _Stages()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from framelake.functions import avro_schema
 from framelake.operators import framing
 from framelake.operators.catalog import SchemaCatalog
-from framelake.operators.common import broadcast_if_small, key_text
+from framelake.operators.common import key_text
 from framelake.sources import tables
 
 
@@ -41,7 +41,7 @@ def lookup_schemas(env: DataFrame, schemas: DataFrame) -> DataFrame:
     framed = env.where(framing.is_registry(v)).select(
         "topic", "partition", "offset", framing.registry_schema_id(v).alias("schema_id")
     )
-    catalog = broadcast_if_small(
+    catalog = (
         schemas.select(F.col("schema_id").cast("bigint").alias("schema_id"), "subject", "version", "schema_json")
     )
     return framed.join(catalog, "schema_id", "left").select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from framelake.operators import decoding
 from framelake.operators.catalog import SchemaCatalog
-from framelake.operators.common import broadcast_if_small, distinct_positions
+from framelake.operators.common import distinct_positions
 from framelake.sources import tables, workspace
 from framelake.sources.tables import POSITION
 
@@ -31,15 +31,17 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     'bad_message' (member "message" missing, null or not a string), or null.
     """
     line = F.col("line")
-    # Wrapping the line in brackets makes trailing text after the object a
-    # parse error, and a second top-level value a second array element.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    # The parser stops at the end of the first value, so the line is followed by
+    # its own hash, which it cannot contain.  Only if the hash is read as the
+    # second element is the line exactly one value.
+    mark = F.md5(line.cast("binary"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]')))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    second = F.try_variant_get(wrapped, "$[1]", "string")
     is_object = (
         wrapped.isNotNull()
         & first.isNotNull()
-        & second.isNull()
+        & F.coalesce(second == mark, F.lit(False))
         & F.regexp_replace(line, JSON_WHITESPACE, "").startswith("{")
     )
     parsed = lines.withColumn("_doc", F.when(is_object, first))
@@ -183,7 +185,7 @@ def offset_slices(env: DataFrame, runs: int) -> list[DataFrame]:
     """Split the log into ``runs`` consecutive, disjoint offset ranges per
     (topic, partition), as successive batch reads of a topic would deliver."""
     bounds = env.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    sliced = env.join(broadcast_if_small(bounds), ["topic", "partition"])
+    sliced = env.join(bounds, ["topic", "partition"])
     span = F.col("_hi") - F.col("_lo") + 1
     run_of = F.least(F.floor((F.col("offset") - F.col("_lo")) * runs / span), F.lit(runs - 1))
     sliced = sliced.withColumn("_run", run_of)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from framelake.functions.kafka import decimal_id
 from framelake.operators import decoding
 from framelake.operators.catalog import SchemaCatalog
-from framelake.operators.common import broadcast_if_small, distinct_positions, key_text
+from framelake.operators.common import distinct_positions, key_text
 from framelake.sources import tables, workspace
 from framelake.sources.tables import ENVELOPE_COLUMNS, POSITION
 
@@ -265,9 +265,9 @@ def validate_envelopes(env: DataFrame, topic_configs: DataFrame) -> DataFrame:
     whole = F.struct(*ENVELOPE_COLUMNS)
     per_position = env.groupBy(*POSITION).agg(
         (~F.min(whole).eqNullSafe(F.max(whole))).alias("conflict"),
-        F.max((~F.col("timestampType").isin(0, 1)).cast("int")).alias("bad_tt"),
+        F.max((~F.coalesce(F.col("timestampType").isin(0, 1), F.lit(False))).cast("int")).alias("bad_tt"),
     )
-    configs = broadcast_if_small(topic_configs.select("topic", F.col("partitions").alias("_parts")))
+    configs = topic_configs.select("topic", F.col("partitions").alias("_parts"))
     checked = per_position.join(configs, "topic", "left")
     problems = F.array_compact(
         F.array(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from framelake.functions.kafka import default_partition
 from framelake.operators import decoding, framing
 from framelake.operators.catalog import SchemaCatalog
-from framelake.operators.common import broadcast_if_small, distinct_positions, with_topic_reader
+from framelake.operators.common import distinct_positions, with_topic_reader
 from framelake.sources import tables
 from framelake.sources.tables import POSITION
 
@@ -103,7 +103,7 @@ def partition_conflicts(env: DataFrame, topic_configs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("partition", "n")).alias("_counts"),
     )
     conflicts = per_key.where(F.size("partitions") >= 2)
-    configs = broadcast_if_small(topic_configs.select("topic", F.col("partitions").alias("_parts")))
+    configs = topic_configs.select("topic", F.col("partitions").alias("_parts"))
     with_parts = conflicts.join(configs, "topic", "left")
     expected = default_partition(F.col("key"), F.col("_parts"))
     out = with_parts.withColumn("expected_partition", expected)
@@ -153,11 +153,11 @@ def skew(env: DataFrame, topic_configs: DataFrame) -> DataFrame:
     configured = configs.select("topic", "_parts", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("partition"))
     topics_seen = counts.select("topic").distinct()
     configured = configured.join(topics_seen, "topic", "left_semi")
-    present = counts.join(broadcast_if_small(configs), "topic", "inner")
+    present = counts.join(configs, "topic", "inner")
     grid = configured.select("topic", "partition", "_parts").unionByName(present.select("topic", "partition", "_parts")).distinct()
     rows = grid.join(counts, ["topic", "partition"], "left").withColumn("records", F.coalesce("present", F.lit(0)).cast("bigint"))
     totals = rows.groupBy("topic").agg(F.sum("records").alias("_total"))
-    rows = rows.join(broadcast_if_small(totals), "topic")
+    rows = rows.join(totals, "topic")
     return rows.select(
         "topic",
         "partition",
@@ -200,7 +200,7 @@ def retention(env: DataFrame, topic_configs: DataFrame, as_of=None) -> DataFrame
     policies = topic_configs.where((F.col("cleanup_policy") == "delete") & F.col("retention_ms").isNotNull()).select(
         "topic", "retention_ms"
     )
-    rows = distinct_positions(env, "timestamp").join(broadcast_if_small(policies), "topic")
+    rows = distinct_positions(env, "timestamp").join(policies, "topic")
     cutoff = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.col("retention_ms") * 1000
     expired = F.unix_micros(F.col("timestamp")) < cutoff
     return rows.groupBy("topic", "partition").agg(
@@ -299,7 +299,7 @@ def hot_keys(env: DataFrame, threshold: float = HOT_KEY_SHARE) -> DataFrame:
     """
     counts = key_counts(env)
     totals = counts.groupBy("topic").agg(F.sum("records").alias("_n"))
-    joined = counts.join(broadcast_if_small(totals), "topic")
+    joined = counts.join(totals, "topic")
     hot = joined.where(F.col("records") >= F.lit(threshold) * F.col("_n"))
     return hot.select(
         "topic", "key", F.col("records").cast("double").alias("approx_records"),

@@ -17,7 +17,6 @@ from framelake.functions.kafka import decimal_id, default_partition, strip_space
 from framelake.operators import decoding, encoding, framing
 from framelake.operators.catalog import SchemaCatalog
 from framelake.operators.common import (
-    broadcast_if_small,
     distinct_positions,
     latest_reader_id,
     topic_partitions,
@@ -60,10 +59,10 @@ def counter_records(spark: SparkSession, catalog: SchemaCatalog, n: int, partiti
 
 def next_counter_start(spark: SparkSession, target: str) -> int:
     """Where a restarted producer continues: one past the largest id published."""
-    try:
-        done = spark.read.parquet(target)
-    except Exception:  # no output yet
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return 0
+    done = spark.read.parquet(target)
     top = done.select(F.max(F.col("key").cast("string").cast("bigint"))).first()[0]
     return 0 if top is None else int(top) + 1
 
@@ -95,7 +94,7 @@ OUTBOX_REASONS = ("unknown_topic", "missing_id", "bad_id", "missing_message")
 def check_outbox(outbox: DataFrame, topic_configs: DataFrame) -> DataFrame:
     """Outbox rows with ``valid``, ``reason`` (first failing check) and the
     id parsed as a signed 64-bit integer."""
-    configured = broadcast_if_small(
+    configured = (
         topic_configs.where(F.col("value_subject").isNotNull()).select(F.col("topic").alias("target_topic"), F.lit(True).alias("_known"))
     )
     rows = outbox.join(configured, "target_topic", "left")
@@ -120,8 +119,8 @@ def require_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_outbox(checked: DataFrame, catalog: SchemaCatalog, topic_configs: DataFrame, schemas: DataFrame) -> DataFrame:
     """Valid outbox rows framed under their topic's latest value schema."""
-    readers = broadcast_if_small(topic_readers(topic_configs, schemas).withColumnRenamed("topic", "target_topic"))
-    parts = broadcast_if_small(topic_configs.select(F.col("topic").alias("target_topic"), F.col("partitions").alias("_parts")))
+    readers = topic_readers(topic_configs, schemas).withColumnRenamed("topic", "target_topic")
+    parts = topic_configs.select(F.col("topic").alias("target_topic"), F.col("partitions").alias("_parts"))
     valid = checked.where(F.col("valid")).join(readers, "target_topic", "left").join(parts, "target_topic", "left")
     key_text = F.col("id_value").cast("string")
     available = {

@@ -64,13 +64,14 @@ def stream_envelope_archive(spark: SparkSession, path: str, max_files_per_trigge
 def stream_envelopes(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The archived log of ``data_dir`` replayed as a stream.
 
-    A file stream source watches a folder, so the data folder is watched
-    with a filter that admits only the envelopes table's file(s).
+    The table may be one file or a folder of files.  A file stream source takes
+    a plain path for a folder, but a pattern for either, so the table's path is
+    given as a pattern that only it matches.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet").option("pathGlobFilter", "envelopes.parquet")
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(data_dir)
+    return reader.load(os.path.join(data_dir, "envelope[s].parquet"))
 
 
 def stream_topic(spark: SparkSession, bootstrap_servers: str, topics: str, starting_offsets: str = "earliest") -> DataFrame:
