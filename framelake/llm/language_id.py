@@ -111,6 +111,8 @@ def fit(labelled: DataFrame, texts: int = FIT_TEXTS) -> Filters:
 def identify(filters: Filters, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each text the index of its language and the share of n-grams that speak for it, 0 to 1."""
     best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    if not filters.languages:
+        return best, score
     for first, last, data, offsets in textarrays.text_slices(texts):
         grams, at = text_grams(data, offsets)
         masks = np.full(len(grams), ~np.uint64(0))
@@ -137,7 +139,7 @@ def predict(docs: DataFrame, filters: Filters) -> DataFrame:
         for batch in batches:
             best, score = identify(filters, batch["text"])
             told = np.array(batch["lettered"].to_numpy(zero_copy_only=False), bool)
-            names = [filters.languages[k] if x else "und" for k, x in zip(best, told)]
+            names = [filters.languages[k] if x else "und" for k, x in zip(best.tolist(), told)]
             yield pa.record_batch([batch["doc_id"], pa.array(names, pa.string()), pa.array(np.where(told, score, 0.0))], ["doc_id", "lang_pred", "score"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) if filters.languages else F.lit(False)

@@ -65,7 +65,7 @@ def word_borders(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     starts = np.flatnonzero(inside & ~before)
     after = np.zeros(len(data) + 1, bool)
     after[:-1] = inside[1:]
-    after[np.maximum(offsets[1:], 1) - 1] = False
+    after[offsets[offsets > 0] - 1] = False
     if cuts is not None:
         after[cuts - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
