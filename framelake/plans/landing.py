@@ -132,6 +132,40 @@ def json_landing_duplicate_files(spark: SparkSession, data_dir: str) -> DataFram
     return duplicate_files(tables.read_table(spark, data_dir, "json_landing"))
 
 
+def merged_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its place in the one file that replaces its folder's
+    files, those that repeat another one left out.
+
+    Files follow each other by path.  Only (file, line count) rows are ordered
+    within a folder; lines are numbered within their own file.
+    """
+    kept = lines.join(duplicate_files(lines).select("file_path"), "file_path", "left_anti")
+    counts = kept.groupBy("file_path").agg(F.count("*").alias("n")).withColumn("folder", folder_of(F.col("file_path")))
+    before = Window.partitionBy("folder").orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("file_path", "folder", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("file_path").orderBy("line_no"))
+    return kept.withColumn("place", place).join(starts, "file_path").select(
+        "folder", (F.col("start") + F.col("place")).alias("line_no"), "line",
+        F.col("file_path").alias("source_path"), F.col("line_no").alias("source_line_no"),
+    )
+
+
+def compact_json_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the small landed JSON files of each batch folder into one file,
+    leaving out files that a re-run wrote twice.
+
+    The new files lie under ``files``, one folder per old one; the returned
+    table, kept under ``lines``, tells where each of their lines came from."""
+    run = out_dir or workspace.new_run_dir(spark, "json-compact")
+    index = workspace.sub(run, "lines")
+    placed = merged_lines(tables.read_table(spark, data_dir, "json_landing"))
+    placed.repartition("folder").sortWithinPartitions("folder", "line_no").write.parquet(index)
+    merged = spark.read.schema(placed.schema).parquet(index)
+    ordered = merged.repartition("folder").sortWithinPartitions("folder", "line_no")
+    ordered.select("folder", "line").write.partitionBy("folder").text(workspace.sub(run, "files"))
+    return merged
+
+
 def landing_counts(lines: DataFrame, env: DataFrame, catalog: SchemaCatalog) -> DataFrame:
     """Per id: valid landed records (duplicate files removed) against log
     positions that decode into the typed reader."""

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,6 +36,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return _join(checkpoint_root(spark), "framelake", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back, so that what uses it
+    several times computes it once, also after an executor is lost."""
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])

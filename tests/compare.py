@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("envelopes", "schemas", "topic_configs", "outbox", "json_landing")
+TABLES = ("envelopes", "schemas", "topic_configs", "outbox", "json_landing", "committed_offsets")
 
 
 def norm(v):

@@ -5,10 +5,11 @@ and keys)."""
 import pytest
 
 from compare import assert_same_rows, duckdb_rows, rows_of_spark
-from framelake.plans import inspect, landing, log_jobs, profiles, publish
+from framelake.plans import consumers, inspect, landing, log_jobs, profiles, publish
 from framelake.streaming import jobs as streaming
 
 CASES = [
+    (consumers.consumer_lag_report, consumers.CONSUMER_LAG_REPORT_SQL),
     (inspect.frame_split, inspect.FRAME_SPLIT_SQL),
     (inspect.schema_lookup, inspect.SCHEMA_LOOKUP_SQL),
     (log_jobs.dedupe_redelivered, log_jobs.DEDUPE_REDELIVERED_SQL),
