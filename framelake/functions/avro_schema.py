@@ -191,13 +191,17 @@ def _names_match(w: dict, r: dict) -> bool:
     return w["name"] == r["name"]
 
 
-def can_read(writer: Any, reader: Any) -> bool:
-    """Whether data written with ``writer`` resolves to ``reader``."""
+def can_read(writer: Any, reader: Any, above: tuple = ()) -> bool:
+    """Whether data written with ``writer`` resolves to ``reader``.
+
+    ``above`` holds the pairs of records that the two are part of; records that
+    contain themselves come back to one of them.
+    """
     wt, rt = type_name(writer), type_name(reader)
     if wt == "union":
-        return all(can_read(b, reader) for b in writer["branches"])
+        return all(can_read(b, reader, above) for b in writer["branches"])
     if rt == "union":
-        return any(can_read(writer, b) for b in reader["branches"])
+        return any(can_read(writer, b, above) for b in reader["branches"])
     if wt in PRIMITIVES and rt in PRIMITIVES:
         return wt == rt or rt in PROMOTIONS.get(wt, ())
     if wt != rt:
@@ -205,13 +209,16 @@ def can_read(writer: Any, reader: Any) -> bool:
     if wt == "record":
         if not _names_match(writer, reader):
             return False
+        if any(writer is w and reader is r for w, r in above):
+            return True
+        above = (*above, (writer, reader))
         wfields = {f["name"]: f for f in writer["fields"]}
         for rf in reader["fields"]:
             wf = _writer_field(wfields, rf)
             if wf is None:
                 if "default" not in rf:
                     return False
-            elif not can_read(wf["type"], rf["type"]):
+            elif not can_read(wf["type"], rf["type"], above):
                 return False
         return True
     if wt == "enum":
@@ -221,9 +228,9 @@ def can_read(writer: Any, reader: Any) -> bool:
     if wt == "fixed":
         return _names_match(writer, reader) and writer["size"] == reader["size"]
     if wt == "array":
-        return can_read(writer["items"], reader["items"])
+        return can_read(writer["items"], reader["items"], above)
     if wt == "map":
-        return can_read(writer["values"], reader["values"])
+        return can_read(writer["values"], reader["values"], above)
     return False
 
 

@@ -10,7 +10,7 @@ many bytes.  Each writer's columns only see rows framed with that writer
 (the body is nulled for the others), so a row pays for one schema's work.
 Then the writer record is resolved into the reader schema by Avro's rules:
 fields matched by name, extras dropped, missing ones defaulted, numbers
-promoted.
+promoted.  Bodies with arrays or maps go through ``nested`` instead.
 
 Errors are names, never exceptions, checked in this order:
 
@@ -19,7 +19,8 @@ Errors are names, never exceptions, checked in this order:
 ``unknown_schema``
     the frame names an id or fingerprint the catalog has no value schema for;
 ``incompatible_schema``
-    the writer schema does not resolve to the reader schema;
+    the writer schema does not resolve to the reader schema, or is to be read
+    as it is but contains itself, for which there is no Spark type;
 ``malformed_body``
     the body ends early, a varint runs past ten bytes, or a length or union
     index is invalid;
@@ -41,7 +42,7 @@ from pyspark.sql import types as T
 
 from framelake.functions import avro_schema
 from framelake.functions.binary import sql_string, unzigzag_sql, utf8_text, varint_digits_sql, varint_from_digits_sql
-from framelake.operators import framing
+from framelake.operators import framing, nested
 from framelake.operators.catalog import SchemaCatalog
 
 BAD_FRAME = "bad_frame"
@@ -252,6 +253,7 @@ class Decoded:
     reader: Any
     writer_fields: dict[int, dict[str, str]]  # writer id -> field name -> column
     value_col: str
+    resolved: frozenset[int] = frozenset()  # writers whose columns are the reader's fields already
 
     @property
     def error(self) -> Column:
@@ -284,7 +286,9 @@ class Decoded:
             if plan is None:
                 continue
             fp = next(p for p in plan if p.name == name)
-            if fp.writer_index is None:
+            if w in self.resolved:
+                expr = _c(cols[name])
+            elif fp.writer_index is None:
                 expr = F.lit(fp.default).cast(rtype)
             else:
                 wname = self.catalog.node(w)["fields"][fp.writer_index]["name"]
@@ -429,12 +433,25 @@ def decode(
     reader_prog = _BodyReader(st)
     writer_fields: dict[int, dict[str, str]] = {}
     ends = {}
+    resolved: set[int] = set()
+    # A record that contains itself has no Spark type to be read into.
+    endless = [w for w in candidates if nested.contains_itself(catalog.node(w)) and not isinstance(reader, int)]
+    candidates = [w for w in candidates if w not in endless]
     for w in candidates:
         node = catalog.node(w)
         wbody = st.put(1, f"{_P}w{w}_body", f"CASE WHEN {_q(WRITER)} = {w} THEN {_q(BODY)} END")
         pos = st.put(1, f"{_P}w{w}_pos0", f"CASE WHEN {_q(WRITER)} = {w} THEN 1 END")
         cols = {}
         cur, lv = pos, 2
+        target = catalog.node(reader) if isinstance(reader, int) else node
+        if nested.contains(node, ("array", "map")) or nested.contains(target, ("array", "map")):
+            whole = st.put(2, f"{_P}w{w}_whole", nested.body_reader(node, target)(_c(wbody)))
+            for j, f in enumerate(target["fields"]):
+                cols[f["name"]] = st.put(3, f"{_P}w{w}_{j}_v", _c(whole)["record"][f["name"]])
+            writer_fields[w] = cols
+            ends[w] = st.put(3, f"{_P}w{w}_end", _c(whole)["next"])
+            resolved.add(w)
+            continue
         for j, f in enumerate(node["fields"]):
             vcol, cur, lv = reader_prog.read(f["type"], f"{_P}w{w}_{j}", wbody, cur, lv)
             cols[f["name"]] = vcol
@@ -460,6 +477,8 @@ def decode(
     else:
         compatible = F.lit(True)
         no_reader = F.lit(False)
+    if endless:
+        compatible = compatible & ~_c(WRITER).isin(endless)
 
     err = (
         F.when(v.isNull(), F.lit(None).cast("string"))
@@ -480,4 +499,4 @@ def decode(
     st.put(final + 1, ERROR, F.when(barrier, err))
 
     out = st.apply(df)
-    return Decoded(out, catalog, reader, writer_fields, value)
+    return Decoded(out, catalog, reader, writer_fields, value, frozenset(resolved) if isinstance(reader, int) else frozenset())

@@ -63,6 +63,18 @@ def decode_evolved(spark: SparkSession, data_dir: str, reader_id: int = EVOLVED_
     return decode_into_evolved(tables.read_envelopes(spark, data_dir), load_catalog(spark, data_dir), reader_id)
 
 
+def nested_catalog(spark: SparkSession, data_dir: str) -> SchemaCatalog:
+    return SchemaCatalog.from_table(tables.read_table(spark, data_dir, "nested_schemas"))
+
+
+def decode_nested_values(spark: SparkSession, data_dir: str, subject: str = "shipment-value") -> DataFrame:
+    """Decode a log whose records hold arrays, maps and inner records into the
+    latest version of their subject, with an error name for failures."""
+    catalog = nested_catalog(spark, data_dir)
+    env = spark.read.schema(tables.ENVELOPE_SCHEMA).parquet(tables.table_path(data_dir, "nested_log"))
+    return decode_into_evolved(env, catalog, catalog.latest(subject))
+
+
 def decode_skipping_header(env: DataFrame, catalog: SchemaCatalog, schema_id: int = STRING_ID_SCHEMA) -> DataFrame:
     """Drop five bytes unchecked and read the rest with one schema; leftover
     bytes are ignored, so a body written with another schema may give

@@ -4,6 +4,7 @@ the tests as a brute-force check of the Spark decoders."""
 from __future__ import annotations
 
 import json
+import struct
 
 
 class Malformed(Exception):
@@ -38,6 +39,22 @@ def read_value(t, b: bytes, i: int):
             raise Malformed()
         return read_value(t[idx], b, i)
     if isinstance(t, dict):
+        if t["type"] in ("array", "map"):
+            items = []
+            while True:
+                n, i = read_long(b, i)
+                if n == 0:
+                    return (items if t["type"] == "array" else dict(items)), i
+                if n < 0:
+                    _, i = read_long(b, i)
+                for _ in range(abs(n)):
+                    if t["type"] == "map":
+                        key, i = read_value("string", b, i)
+                        item, i = read_value(t["values"], b, i)
+                        items.append((key, item))
+                    else:
+                        item, i = read_value(t["items"], b, i)
+                        items.append(item)
         if t["type"] == "record":
             out = {}
             for f in t["fields"]:
@@ -46,8 +63,14 @@ def read_value(t, b: bytes, i: int):
         t = t["type"]
     if t == "null":
         return None, i
-    if t == "long":
+    if t in ("int", "long"):
         return read_long(b, i)
+    if t in ("boolean", "float", "double"):
+        form = {"boolean": "<?", "float": "<f", "double": "<d"}[t]
+        size = struct.calcsize(form)
+        if i + size > len(b):
+            raise Malformed()
+        return struct.unpack(form, b[i : i + size])[0], i + size
     if t in ("string", "bytes"):
         n, i = read_long(b, i)
         if n < 0 or i + n > len(b):
