@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.llm import textarrays
+from framelake.llm.store import save
 from framelake.sources.tables import read_table
 
 #: Weights, one for each hash value of a word.
@@ -102,11 +103,12 @@ def fit(docs: DataFrame, labels: DataFrame, toxic: int = FIT_TOXIC, unlabelled:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     About ``toxic`` texts labelled 1 and ``unlabelled`` ones without a label are
-    used, chosen by doc_id.  The class prior is the toxic share of the labels.
-    Without either kind of text, the model calls everything clean.
+    used, chosen by doc_id; only ids are shuffled for the choice, and the chosen
+    ones find their texts in a scan.  The class prior is the toxic share of the
+    labels.  Without either kind of text, the model calls everything clean.
     """
     marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    joined = docs.select("doc_id", "text").join(marked, "doc_id", "left")
+    joined = docs.select("doc_id").join(marked, "doc_id", "left")
     counts = {row["toxic"]: row["n"] for row in joined.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     known = sum(n for kind, n in counts.items() if kind is not None)
     part = {1: toxic / max(1, counts.get(1, 0)), None: unlabelled / max(1, counts.get(None, 0))}
@@ -118,7 +120,10 @@ def fit(docs: DataFrame, labels: DataFrame, toxic: int = FIT_TOXIC, unlabelled:
             found = [x.tobytes() for x in text_features(batch["text"])]
             yield pa.record_batch([batch["confirmed"], pa.array(found, pa.binary())], ["confirmed", "features"])
 
-    rows = joined.where(wanted).select("text", F.col("toxic").isNotNull().alias("confirmed")).mapInArrow(extract, "confirmed boolean, features binary").toArrow()
+    chosen = save(joined.where(wanted).select("doc_id", F.col("toxic").isNotNull().alias("confirmed")).distinct(), "fit-ids")
+    # At most about ``toxic`` and ``unlabelled`` ids, however many documents there are.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "confirmed")
+    rows = texts.mapInArrow(extract, "confirmed boolean, features binary").toArrow()
     kinds = {True: [], False: []}
     for confirmed, features in zip(rows["confirmed"].to_pylist(), rows["features"]):
         kinds[confirmed].append(np.frombuffer(features.as_buffer(), np.int32))
