@@ -61,8 +61,8 @@ def stream_envelope_archive(spark: SparkSession, path: str, max_files_per_trigge
     return reader.load(path)
 
 
-def stream_envelopes(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The archived log of ``data_dir`` replayed as a stream.
+def stream_envelopes(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, table: str = "envelopes") -> DataFrame:
+    """The archived log ``table`` of ``data_dir`` replayed as a stream.
 
     The table may be one file or a folder of files.  A file stream source takes
     a plain path for a folder, but a pattern for either, so the table's path is
@@ -71,7 +71,7 @@ def stream_envelopes(spark: SparkSession, data_dir: str, max_files_per_trigger:
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(os.path.join(data_dir, "envelope[s].parquet"))
+    return reader.load(table_path(data_dir, f"{table[:-1]}[{table[-1]}]"))
 
 
 def stream_topic(spark: SparkSession, bootstrap_servers: str, topics: str, starting_offsets: str = "earliest") -> DataFrame:

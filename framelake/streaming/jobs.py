@@ -16,13 +16,16 @@ Undecodable rows go to a quarantine folder with their position and error.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framelake.operators import decoding
+from framelake.operators.catalog import SchemaCatalog
 from framelake.operators.common import latest_reader_id, with_topic_reader
-from framelake.plans.decode_jobs import load_catalog
+from framelake.plans.decode_jobs import load_catalog, nested_catalog
 from framelake.sources import tables, workspace
 from framelake.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, POSITION
 
@@ -50,9 +53,8 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
     return _start(writer, trigger, path)
 
 
-def _quarantine(dec: decoding.Decoded, run: str, trigger=None) -> StreamingQuery:
-    bad = dec.df.where(F.col("value").isNotNull() & dec.error.isNotNull()).select(*POSITION, dec.error.alias("error"))
-    return _file_sink(bad, workspace.sub(run, "quarantine"), workspace.sub(run, "checkpoints", "quarantine"), trigger=trigger)
+def _current(catalog: SchemaCatalog | Callable[[], SchemaCatalog]) -> SchemaCatalog:
+    return catalog() if callable(catalog) else catalog
 
 
 # ---------------------------------------------------------------------------
@@ -61,48 +63,87 @@ def _quarantine(dec: decoding.Decoded, run: str, trigger=None) -> StreamingQuery
 PINNED_READER = 3
 
 
-def land_decoded(dec: decoding.Decoded, good, run: str, name: str, write, trigger=None) -> str:
+def land_decoded(stream: DataFrame, catalog, reader_id: int, fields, run: str, name: str, write, trigger=None) -> None:
     """Land decoded records and quarantine failures from one micro-batch pass.
 
-    The batch is decoded once and cached for its two writes; each write
-    overwrites a folder named after the batch id, so a replayed batch
-    replaces its output instead of duplicating it.
+    ``catalog`` may be a function that reads the schemas afresh; it is called for
+    each micro-batch, so records under a schema registered after the start are
+    decoded too.  ``fields`` gives the columns to land, ``write`` puts them into
+    folders named after the batch, replacing them when a batch is replayed.
     """
-    out, quarantine = workspace.sub(run, name), workspace.sub(run, "quarantine")
-    rows = dec.df.where(F.col("value").isNotNull()).select(*POSITION, dec.error.alias("error"), *good)
+    quarantine = workspace.sub(run, "quarantine")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write(batch.where(F.col("error").isNull()).select(*[c for c in batch.columns if c not in (*POSITION, "error")]),
-              workspace.sub(out, f"batch_id={batch_id}"))
-        batch.where(F.col("error").isNotNull()).select(*POSITION, "error").write.mode("overwrite").parquet(
-            workspace.sub(quarantine, f"batch_id={batch_id}")
-        )
-        batch.unpersist()
-
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", workspace.sub(run, "checkpoints", name))
+        dec = decoding.decode(batch, _current(catalog), reader_id)
+        rows = dec.df.where(F.col("value").isNotNull()).select(F.struct(*POSITION).alias("_at"), dec.error.alias("_error"), *fields(dec)).persist()
+        folder = f"batch_id={batch_id}"
+        write(rows.where(F.col("_error").isNull()).drop("_at", "_error"), folder)
+        failed = rows.where(F.col("_error").isNotNull()).select("_at.*", F.col("_error").alias("error"))
+        failed.write.mode("overwrite").parquet(workspace.sub(quarantine, folder))
+        rows.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", workspace.sub(run, "checkpoints", name))
     await_all(_start(writer, trigger))
-    return out
 
 
 def land_event_struct(stream: DataFrame, catalog, run: str, reader_id: int = PINNED_READER, trigger=None) -> str:
     """``Event`` structs as gzip Parquet, one folder per micro-batch."""
-    dec = decoding.decode(stream, catalog, reader_id)
-    return land_decoded(
-        dec, [dec.record(reader_id).alias("Event")], run, "events",
-        lambda df, path: df.write.mode("overwrite").option("compression", "gzip").parquet(path), trigger,
-    )
+    out = workspace.sub(run, "events")
 
+    def write(rows: DataFrame, folder: str) -> None:
+        rows.write.mode("overwrite").option("compression", "gzip").parquet(workspace.sub(out, folder))
 
-def land_event_struct_gzip(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    land_decoded(stream, catalog, reader_id, lambda dec: [dec.record(reader_id).alias("Event")], run, "events", write, trigger)
+    return out
+
+
+def land_event_struct_gzip(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None,
+                           trigger: dict | None = None) -> DataFrame:
     """Stream the log, decode each value by its frame's writer schema into
     the pinned string-id reader, and land one struct column ``Event`` as
     gzip Parquet; returns the landed rows."""
     run = run_dir or workspace.new_run_dir(spark, "event-struct")
-    out = land_event_struct(tables.stream_envelopes(spark, data_dir, max_files_per_trigger), load_catalog(spark, data_dir), run)
+    out = land_event_struct(tables.stream_envelopes(spark, data_dir, max_files_per_trigger), lambda: load_catalog(spark, data_dir), run, trigger=trigger)
     return spark.read.parquet(out).select("Event")
 
 
+PARCEL_READER = 22
+
+
+def parcel_rows(shipments: DataFrame) -> DataFrame:
+    """One flat row per parcel; shipments without parcels give none."""
+    receiver = [F.col("receiver.name").alias("receiver_name"), F.col("receiver.country").alias("country")]
+    each = shipments.select(*POSITION, "timestamp", "shipment_id", *receiver, F.posexplode("parcels").alias("place", "parcel"))
+    number = (F.col("place") + 1).alias("parcel_no")
+    return each.select(*POSITION, "timestamp", "shipment_id", "receiver_name", "country", number, "parcel.sku", "parcel.quantity", "parcel.weight", "parcel.fragile")
+
+
+def land_parcels(stream: DataFrame, catalog, run: str, reader_id: int = PARCEL_READER, trigger=None) -> str:
+    """Parcels of a nested shipment log as gzip Parquet, one folder per micro-batch."""
+    out = workspace.sub(run, "parcels")
+
+    def fields(dec: decoding.Decoded) -> list:
+        return [*POSITION, "timestamp", *[dec.field(n).alias(n) for n in ("shipment_id", "receiver", "parcels")]]
+
+    def write(rows: DataFrame, folder: str) -> None:
+        parcel_rows(rows).write.mode("overwrite").option("compression", "gzip").parquet(workspace.sub(out, folder))
+
+    land_decoded(stream, catalog, reader_id, fields, run, "parcels", write, trigger)
+    return out
+
+
+def land_shipment_parcels(spark: SparkSession, data_dir: str, run_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Stream the nested shipment log while new schema versions get registered
+    and land one flat row per parcel; returns the landed rows.
+
+    Runs once over what is there; with ``trigger={"processingTime": "30 seconds"}``
+    it goes on until it is stopped."""
+    run = run_dir or workspace.new_run_dir(spark, "shipment-parcels")
+    stream = tables.stream_envelopes(spark, data_dir, table="nested_log")
+    out = land_parcels(stream, lambda: nested_catalog(spark, data_dir), run, trigger=trigger)
+    return spark.read.parquet(out).drop("batch_id")
+
+
 def land_envelopes(stream: DataFrame, catalog, reader_id: int, run: str, trigger=None) -> str:
     dec = decoding.decode(stream, catalog, reader_id)
     out_rows = dec.df.select(
@@ -129,21 +170,27 @@ TYPED_READER = 2
 TYPED_JSON_SCHEMA = "id bigint, message string"
 
 
+def _typed_fields(dec: decoding.Decoded) -> list:
+    return [dec.field("id").alias("id"), dec.field("message").alias("message")]
+
+
 def land_json(stream: DataFrame, catalog, run: str, trigger=None) -> str:
     """Typed records as JSON Lines, one folder per micro-batch."""
-    dec = decoding.decode(stream, catalog, TYPED_READER)
-    return land_decoded(
-        dec, [dec.field("id").alias("id"), dec.field("message").alias("message")], run, "records",
-        lambda df, path: df.write.mode("overwrite").json(path), trigger,
-    )
+    out = workspace.sub(run, "records")
+
+    def write(rows: DataFrame, folder: str) -> None:
+        rows.write.mode("overwrite").json(workspace.sub(out, folder))
+
+    land_decoded(stream, catalog, TYPED_READER, _typed_fields, run, "records", write, trigger)
+    return out
 
 
-def land_json_records(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def land_json_records(spark: SparkSession, data_dir: str, run_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Stream the log, decode into the typed reader (id long, message
     string) and land JSON Lines files of the data fields; returns the
     files read back."""
     run = run_dir or workspace.new_run_dir(spark, "json-records")
-    out = land_json(tables.stream_envelopes(spark, data_dir), load_catalog(spark, data_dir), run)
+    out = land_json(tables.stream_envelopes(spark, data_dir), lambda: load_catalog(spark, data_dir), run, trigger)
     return spark.read.schema(TYPED_JSON_SCHEMA).json(out).select("id", "message")
 
 
@@ -159,21 +206,16 @@ def land_text(stream: DataFrame, catalog, run: str, prefix: str = DEFAULT_PREFIX
     folders named after the batch id, replacing them when a batch is
     replayed.  With ``echo`` the executors also print the console lines.
     """
-    dec = decoding.decode(stream, catalog, TYPED_READER)
-    rows = dec.df.where(dec.ok).select(dec.field("message").alias("message"))
-    rows = rows.withColumn("console_line", F.concat(F.lit(prefix), F.col("message")))
     text_dir, lines_dir = workspace.sub(run, "text"), workspace.sub(run, "console")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.select("message").write.mode("overwrite").option("lineSep", sep).text(workspace.sub(text_dir, f"batch_id={batch_id}"))
-        batch.write.mode("overwrite").parquet(workspace.sub(lines_dir, f"batch_id={batch_id}"))
+    def write(rows: DataFrame, folder: str) -> None:
+        rows.select("message").write.mode("overwrite").option("lineSep", sep).text(workspace.sub(text_dir, folder))
+        lines = rows.withColumn("console_line", F.concat(F.lit(prefix), F.col("message")))
+        lines.write.mode("overwrite").parquet(workspace.sub(lines_dir, folder))
         if echo:
-            batch.select("console_line").foreach(lambda r: print(r.console_line))
-        batch.unpersist()
+            lines.select("console_line").foreach(lambda r: print(r.console_line))
 
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", workspace.sub(run, "checkpoints", "text"))
-    await_all(_start(writer, trigger), _quarantine(dec, run, trigger))
+    land_decoded(stream, catalog, TYPED_READER, lambda dec: [dec.field("message").alias("message")], run, "text", write, trigger)
     return text_dir, lines_dir
 
 
@@ -183,7 +225,7 @@ def land_message_text(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_
     a line of UTF-8 text and emit it as a console line with a fixed prefix;
     returns (message, console_line) per landed record."""
     run = run_dir or workspace.new_run_dir(spark, "message-text")
-    _, lines = land_text(tables.stream_envelopes(spark, data_dir), load_catalog(spark, data_dir), run, prefix, sep)
+    _, lines = land_text(tables.stream_envelopes(spark, data_dir), lambda: load_catalog(spark, data_dir), run, prefix, sep)
     return spark.read.parquet(lines).select("message", "console_line")
 
 
@@ -203,15 +245,12 @@ def archive_raw_envelopes(spark: SparkSession, data_dir: str, run_dir: str | Non
 
 def write_batches(stream: DataFrame, catalog, run: str, trigger=None) -> str:
     """Decoded records written per micro-batch under ``batch_id=<id>``."""
-    dec = decoding.decode(stream, catalog, TYPED_READER)
-    rows = dec.df.where(dec.ok).select(dec.field("id").alias("id"), dec.field("message").alias("message"))
     out = workspace.sub(run, "batches")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(workspace.sub(out, f"batch_id={batch_id}"))
+    def write(rows: DataFrame, folder: str) -> None:
+        rows.write.mode("overwrite").parquet(workspace.sub(out, folder))
 
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", workspace.sub(run, "checkpoints", "batches"))
-    await_all(_start(writer, trigger), _quarantine(dec, run, trigger))
+    land_decoded(stream, catalog, TYPED_READER, _typed_fields, run, "batches", write, trigger)
     return out
 
 
@@ -221,7 +260,7 @@ def foreach_batch_idempotent(spark: SparkSession, data_dir: str, run_dir: str |
     batch to its own folder so a replayed batch replaces its output;
     returns every batch's rows with their batch id."""
     run = run_dir or workspace.new_run_dir(spark, "foreach-batch")
-    out = write_batches(tables.stream_envelopes(spark, data_dir, max_files_per_trigger), load_catalog(spark, data_dir), run)
+    out = write_batches(tables.stream_envelopes(spark, data_dir, max_files_per_trigger), lambda: load_catalog(spark, data_dir), run)
     return spark.read.parquet(out).select("id", "message", F.col("batch_id").cast("bigint"))
 
 
