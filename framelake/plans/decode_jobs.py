@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.functions.kafka import decimal_id, strip_ascii_whitespace
@@ -139,24 +139,24 @@ def project_flatten(spark: SparkSession, data_dir: str, reader_id: int = EVOLVED
     return flatten_records(tables.read_envelopes(spark, data_dir), load_catalog(spark, data_dir), reader_id)
 
 
-def typed_records(env: DataFrame, catalog: SchemaCatalog, *extra: str) -> DataFrame:
-    """Decodable records conformed to (id long, message string).
-
-    Each record is read with its own writer schema.  A long id is kept; a
-    string id is trimmed of ASCII white space and parsed as a signed 64-bit
-    decimal, with ``cast_failed`` set when that is impossible.
-    """
-    dec = decoding.decode(env, catalog, None)
+def typed_id(dec: decoding.Decoded) -> tuple[Column, Column]:
+    """(id as a long, whether that was impossible) of records read with their
+    own writer schemas.  A long id is kept; a string id is trimmed of ASCII
+    white space and parsed as a signed 64-bit decimal."""
     long_id = dec.writer_field_of_kind("id", ("long", "int"), "bigint")
     text_id = dec.writer_field_of_kind("id", ("string",))
     parsed = decimal_id(strip_ascii_whitespace(text_id))
     is_text = text_id.isNotNull()
+    return F.when(is_text, parsed).otherwise(long_id), is_text & parsed.isNull()
+
+
+def typed_records(env: DataFrame, catalog: SchemaCatalog, *extra: str) -> DataFrame:
+    """Decodable records conformed to (id long, message string), with
+    ``cast_failed`` set for string ids that are not numbers."""
+    dec = decoding.decode(env, catalog, None)
+    number, failed = typed_id(dec)
     return dec.df.where(dec.ok).select(
-        *POSITION,
-        *extra,
-        F.when(is_text, parsed).otherwise(long_id).alias("id"),
-        dec.writer_field("message", "string").alias("message"),
-        (is_text & parsed.isNull()).alias("cast_failed"),
+        *POSITION, *extra, number.alias("id"), dec.writer_field("message", "string").alias("message"), failed.alias("cast_failed")
     )
 
 
@@ -199,7 +199,8 @@ def key_id_mismatches(env: DataFrame, catalog: SchemaCatalog) -> DataFrame:
     dec = decoding.decode(env.where(F.col("key").isNotNull()), catalog, None)
     id_text = F.coalesce(dec.writer_field_of_kind("id", ("string",)), dec.writer_field_of_kind("id", ("long", "int"), "string"))
     rows = dec.df.where(dec.ok).select(*POSITION, key_text(F.col("key")).alias("key_text"), id_text.alias("id_text"))
-    return distinct_positions(rows, "key_text", "id_text").where(F.col("key_text") != F.col("id_text"))
+    # Copies are equal, so only the mismatches among them need the shuffle.
+    return distinct_positions(rows.where(F.col("key_text") != F.col("id_text")), "key_text", "id_text")
 
 
 def key_id_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,15 +211,15 @@ def key_id_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_sizes(env: DataFrame, catalog: SchemaCatalog) -> DataFrame:
     dec = decoding.decode(env, catalog, None)
+    message = dec.writer_field("message", "string")
+    # Measured before copies are dropped, so that no message is shuffled.
     rows = dec.df.where(dec.ok).select(
-        *POSITION, dec.writer_id.alias("schema_id"), dec.writer_field("message", "string").alias("message")
-    )
-    sized = distinct_positions(rows, "schema_id", "message").select(
-        "topic",
-        "schema_id",
-        F.octet_length("message").cast("bigint").alias("n"),
-        F.col("message").rlike("[\\n\\r]").alias("multiline"),
+        *POSITION,
+        dec.writer_id.alias("schema_id"),
+        F.octet_length(message).cast("bigint").alias("n"),
+        message.rlike("[\\n\\r]").alias("multiline"),
     )
+    sized = distinct_positions(rows, "schema_id", "n", "multiline")
     return sized.groupBy("topic", "schema_id").agg(
         F.count("*").alias("records"),
         F.min("n").alias("min_bytes"),

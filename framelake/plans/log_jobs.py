@@ -262,9 +262,11 @@ ENVELOPE_PROBLEMS = ("unknown_topic", "partition_out_of_range", "negative_offset
 def validate_envelopes(env: DataFrame, topic_configs: DataFrame) -> DataFrame:
     """Problems of each log position against the envelope schema and the
     topic settings; positions without problems give no row."""
-    whole = F.struct(*ENVELOPE_COLUMNS)
+    # Copies are compared by hash, so that no key or value is shuffled.  The hash passes
+    # over nulls; which columns are null is therefore hashed too.
+    whole = F.xxhash64(*ENVELOPE_COLUMNS, *[F.col(c).isNull() for c in ENVELOPE_COLUMNS])
     per_position = env.groupBy(*POSITION).agg(
-        (~F.min(whole).eqNullSafe(F.max(whole))).alias("conflict"),
+        (F.min(whole) != F.max(whole)).alias("conflict"),
         F.max((~F.coalesce(F.col("timestampType").isin(0, 1), F.lit(False))).cast("int")).alias("bad_tt"),
     )
     configs = topic_configs.select("topic", F.col("partitions").alias("_parts"))

@@ -13,16 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelake.functions.avro_schema import spark_type, type_name
 from framelake.functions.kafka import decimal_id, default_partition, strip_spaces
 from framelake.operators import decoding, encoding, framing
 from framelake.operators.catalog import SchemaCatalog
 from framelake.operators.common import (
     distinct_positions,
+    key_text,
     latest_reader_id,
     topic_partitions,
     topic_readers,
 )
-from framelake.plans.decode_jobs import load_catalog
+from framelake.plans.decode_jobs import load_catalog, typed_id
 from framelake.plans.profiles import decode_outcomes
 from framelake.sources import tables, workspace
 from framelake.sources.tables import POSITION
@@ -30,13 +32,13 @@ from framelake.sources.tables import POSITION
 PUBLISHED_COLUMNS = ["topic", "key", "value", "partition"]
 
 
-def publish(df: DataFrame, target: str, *, kafka_servers: str | None = None) -> None:
-    """Publish ``topic, key, value`` rows to Kafka, or append them with their
+def publish(df: DataFrame, target: str, *, kafka_servers: str | None = None, mode: str = "append") -> None:
+    """Publish ``topic, key, value`` rows to Kafka, or write them with their
     partition to the stand-in folder ``target``."""
     if kafka_servers:
         df.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).save()
         return
-    df.write.mode("append").parquet(target)
+    df.write.mode(mode).parquet(target)
 
 
 # ---------------------------------------------------------------------------
@@ -153,8 +155,6 @@ def frame_outbox(checked: DataFrame, catalog: SchemaCatalog, topic_configs: Data
 
 
 def _is_string(node) -> bool:
-    from framelake.functions.avro_schema import type_name
-
     return type_name(node) == "string"
 
 
@@ -249,8 +249,8 @@ def reencode_latest(env: DataFrame, catalog: SchemaCatalog, topic_configs: DataF
     dec = decoding.decode(env.where(F.col("topic") == topic), catalog, latest)
     fields = {f["name"]: dec.field(f["name"]) for f in catalog.node(latest)["fields"]}
     value = encoding.registry_framed(catalog, latest, fields)
-    rows = dec.df.where(dec.ok).select(*POSITION, "key", F.hex(value).alias("value_hex"))
-    return distinct_positions(rows, "key", "value_hex")
+    rows = distinct_positions(dec.df.where(dec.ok).select(*POSITION, "key", value.alias("framed")), "key", "framed")
+    return rows.select(*POSITION, "key", F.hex("framed").alias("value_hex"))
 
 
 def reencode_to_latest_schema(spark: SparkSession, data_dir: str, topic: str = "evolved") -> DataFrame:
@@ -261,6 +261,47 @@ def reencode_to_latest_schema(spark: SparkSession, data_dir: str, topic: str = "
     )
 
 
+def _carried(dec: decoding.Decoded, field: dict) -> Column:
+    """The record's own value of ``field``, or its default where the writer has no such field."""
+    kind = spark_type(field["type"])
+    own = dec.writer_field(field["name"], kind)
+    if "default" not in field:
+        return own
+    having = [w for w, columns in dec.writer_fields.items() if field["name"] in columns]
+    return F.when(dec.writer_id.isin(having), own).otherwise(F.lit(field["default"]).cast(kind))
+
+
+def retyped_records(env: DataFrame, catalog: SchemaCatalog, reader_id: int, topic: str, partitions: int) -> DataFrame:
+    """Each row of ``env`` as it is to be published on ``topic``, or the reason why it can't be.
+
+    Records are written again under ``reader_id`` with their ids as numbers, which
+    also become their keys.  Tombstones keep their null value; their key must be a
+    number.  Reasons are the decode errors, ``bad_id`` for ids and tombstone keys
+    that are not 64-bit integers, and ``missing_field`` if a field without a
+    default has no value.
+    """
+    dec = decoding.decode(env, catalog, None)
+    fields = catalog.node(reader_id)["fields"]
+    deleted = F.col("value").isNull()
+    number = F.when(deleted, decimal_id(key_text(F.col("key")))).otherwise(typed_id(dec)[0])
+    read = dec.df.select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), deleted.alias("deleted"),
+        dec.error.alias("error"), number.alias("number"), F.struct(*[_carried(dec, f).alias(f["name"]) for f in fields if f["name"] != "id"]).alias("rest"),
+    )
+    values = {f["name"]: F.col("number") if f["name"] == "id" else F.col("rest")[f["name"]] for f in fields}
+    framed = F.when(~F.col("deleted"), encoding.registry_framed(catalog, reader_id, values))
+    keyed = read.select("*", F.col("number").cast("string").cast("binary").alias("new_key"), framed.alias("new_value"))
+    reason = (
+        F.when(F.col("error").isNotNull(), F.col("error"))
+        .when(F.col("number").isNull(), F.lit("bad_id"))
+        .when(~F.col("deleted") & F.col("new_value").isNull(), F.lit("missing_field"))
+    )
+    return keyed.select(
+        "source_partition", "source_offset", F.lit(topic).alias("topic"), F.col("new_key").alias("key"), F.col("new_value").alias("value"),
+        default_partition(F.col("new_key"), partitions).alias("partition"), reason.alias("reason"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Dead letters.
 

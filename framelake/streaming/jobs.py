@@ -24,8 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from framelake.operators import decoding
 from framelake.operators.catalog import SchemaCatalog
-from framelake.operators.common import latest_reader_id, with_topic_reader
+from framelake.operators.common import latest_reader_id, topic_partitions, with_topic_reader
 from framelake.plans.decode_jobs import load_catalog, nested_catalog
+from framelake.plans.publish import publish, retyped_records
 from framelake.sources import tables, workspace
 from framelake.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, POSITION
 
@@ -145,25 +146,31 @@ def land_shipment_parcels(spark: SparkSession, data_dir: str, run_dir: str | Non
 
 
 def land_envelopes(stream: DataFrame, catalog, reader_id: int, run: str, trigger=None) -> str:
-    dec = decoding.decode(stream, catalog, reader_id)
-    out_rows = dec.df.select(
-        "key", dec.record(reader_id).alias("value"), "topic", "partition", "offset", "timestamp", "timestampType",
-        dec.error.alias("error"),
-    )
+    """Envelopes with their decoded values, or an error name, one folder per micro-batch."""
     out = workspace.sub(run, "envelopes")
-    await_all(_file_sink(out_rows, out, workspace.sub(run, "checkpoints", "envelopes"), trigger=trigger))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        dec = decoding.decode(batch, _current(catalog), reader_id)
+        rows = dec.df.select(
+            "key", dec.record(reader_id).alias("value"), "topic", "partition", "offset", "timestamp", "timestampType",
+            dec.error.alias("error"),
+        )
+        rows.write.mode("overwrite").parquet(workspace.sub(out, f"batch_id={batch_id}"))
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", workspace.sub(run, "checkpoints", "envelopes"))
+    await_all(_start(writer, trigger))
     return out
 
 
-def land_envelope_latest_schema(spark: SparkSession, data_dir: str, topic: str = "topic", run_dir: str | None = None) -> DataFrame:
-    """Stream one topic, decode values with the latest version of its value
-    subject (fetched once at start, frame checked), keep the envelope
+def land_envelope_latest_schema(spark: SparkSession, data_dir: str, topic: str = "topic", run_dir: str | None = None,
+                                trigger: dict | None = None) -> DataFrame:
+    """Stream one topic, decode values into the version of its value subject
+    that is the latest at the start (frame checked), keep the envelope
     columns and land them as Parquet; returns the landed rows."""
-    catalog = load_catalog(spark, data_dir)
-    reader = latest_reader_id(catalog, tables.read_topic_configs(spark, data_dir), topic)
+    reader = latest_reader_id(load_catalog(spark, data_dir), tables.read_topic_configs(spark, data_dir), topic)
     run = run_dir or workspace.new_run_dir(spark, "envelope-latest")
     stream = tables.stream_envelopes(spark, data_dir).where(F.col("topic") == topic)
-    return spark.read.parquet(land_envelopes(stream, catalog, reader, run))
+    return spark.read.parquet(land_envelopes(stream, lambda: load_catalog(spark, data_dir), reader, run, trigger)).drop("batch_id")
 
 
 TYPED_READER = 2
@@ -264,6 +271,46 @@ def foreach_batch_idempotent(spark: SparkSession, data_dir: str, run_dir: str |
     return spark.read.parquet(out).select("id", "message", F.col("batch_id").cast("bigint"))
 
 
+def republish(stream: DataFrame, catalog, reader_id: int, topic: str, partitions: int, run: str, trigger=None,
+              kafka_servers: str | None = None) -> tuple[str, str]:
+    """Publish a stream's records on ``topic`` under one schema; returns the
+    folders of what was published and of what could not be.
+
+    Without ``kafka_servers`` each micro-batch has its own folder, which a
+    replay replaces.  A topic may get a replayed batch's records twice, as from
+    any Kafka sink of Spark.
+    """
+    out, quarantine = workspace.sub(run, "published"), workspace.sub(run, "quarantine")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = retyped_records(batch, _current(catalog), reader_id, topic, partitions).persist()
+        folder = f"batch_id={batch_id}"
+        publish(rows.where(F.col("reason").isNull()).drop("reason"), workspace.sub(out, folder), kafka_servers=kafka_servers, mode="overwrite")
+        refused = rows.where(F.col("reason").isNotNull()).select("source_partition", "source_offset", "reason")
+        refused.write.mode("overwrite").parquet(workspace.sub(quarantine, folder))
+        rows.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", workspace.sub(run, "checkpoints", "published"))
+    await_all(_start(writer, trigger))
+    return out, quarantine
+
+
+def republish_topic_stream(spark: SparkSession, data_dir: str, source: str = "topic", target: str = "evolved", run_dir: str | None = None,
+                           trigger: dict | None = None) -> DataFrame:
+    """Stream one topic and publish its records on another under that topic's
+    latest schema, string ids turned into numbers, so that typed consumers can
+    read them; returns what was published.
+
+    Runs once over what is there; with ``trigger={"processingTime": "30 seconds"}``
+    it goes on until it is stopped."""
+    configs = tables.read_topic_configs(spark, data_dir)
+    reader = latest_reader_id(load_catalog(spark, data_dir), configs, target)
+    run = run_dir or workspace.new_run_dir(spark, "republish")
+    stream = tables.stream_envelopes(spark, data_dir).where(F.col("topic") == source)
+    out, _ = republish(stream, lambda: load_catalog(spark, data_dir), reader, target, topic_partitions(configs, target), run, trigger)
+    return spark.read.parquet(out).drop("batch_id")
+
+
 # ---------------------------------------------------------------------------
 # Streaming aggregates.
 #

@@ -1,12 +1,13 @@
 """Physical-plan properties the jobs rely on at scale."""
 
 import os
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from framelake.operators import decoding
-from framelake.plans import decode_jobs, profiles
+from framelake.plans import decode_jobs, log_jobs, profiles, publish
 from framelake.sources import tables
 from framelake.streaming import jobs as streaming
 
@@ -50,3 +51,17 @@ def test_landed_events_are_gzip_in_the_footer(spark, sf0001, scratch):
         assert [c.name for c in pf.schema_arrow.field("Event").type] == ["id", "message"]
         if pf.metadata.num_row_groups:
             assert pf.metadata.row_group(0).column(0).compression == "GZIP"
+
+
+def _shuffled(df) -> set[str]:
+    """Names of the columns that enter a shuffle."""
+    text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    lists = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    assert lists
+    return {re.sub(r"#\d+L?$", "", column) for found in lists for column in found.split(", ")}
+
+
+def test_reports_do_not_shuffle_messages(spark, sf0001):
+    assert not {"key", "value", "message"} & _shuffled(decode_jobs.message_size_stats(spark, sf0001))
+    assert not {"key", "value"} & _shuffled(log_jobs.envelope_validation(spark, sf0001))
+    assert "value_hex" not in _shuffled(publish.reencode_to_latest_schema(spark, sf0001))
