@@ -13,7 +13,6 @@ files can lie in any store.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -133,10 +132,4 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     segments = save(encode_segments(docs, tokens.vocabulary_path(), max(1, -(-size // TASK_BYTES))), "token-ids")
-
-    def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            crc = pa.array([zlib.crc32(x.as_buffer()) for x in batch["ids"]], pa.int64())
-            yield pa.record_batch([batch["doc_id"], batch["start"], batch["n_tokens"], crc], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return read_documents(segments).mapInArrow(checksum, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return read_documents(segments).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
