@@ -437,14 +437,24 @@ def decode(
     # A record that contains itself has no Spark type to be read into.
     endless = [w for w in candidates if nested.contains_itself(catalog.node(w)) and not isinstance(reader, int)]
     candidates = [w for w in candidates if w not in endless]
+    # Writers whose bodies are laid out alike share one program, so that the plan
+    # does not grow with every version of a schema.
+    alike: dict[str, list[int]] = {}
     for w in candidates:
         node = catalog.node(w)
-        wbody = st.put(1, f"{_P}w{w}_body", f"CASE WHEN {_q(WRITER)} = {w} THEN {_q(BODY)} END")
-        pos = st.put(1, f"{_P}w{w}_pos0", f"CASE WHEN {_q(WRITER)} = {w} THEN 1 END")
+        target = catalog.node(reader) if isinstance(reader, int) else node
+        in_python = nested.contains(node, ("array", "map")) or nested.contains(target, ("array", "map"))
+        layout = f"writer {w}" if in_python else repr([f["type"] for f in node["fields"]])
+        alike.setdefault(layout, []).append(w)
+    for layout, same in alike.items():
+        w, writers_in = same[0], ", ".join(map(str, same))
+        node = catalog.node(w)
+        wbody = st.put(1, f"{_P}w{w}_body", f"CASE WHEN {_q(WRITER)} IN ({writers_in}) THEN {_q(BODY)} END")
+        pos = st.put(1, f"{_P}w{w}_pos0", f"CASE WHEN {_q(WRITER)} IN ({writers_in}) THEN 1 END")
         cols = {}
         cur, lv = pos, 2
         target = catalog.node(reader) if isinstance(reader, int) else node
-        if nested.contains(node, ("array", "map")) or nested.contains(target, ("array", "map")):
+        if layout == f"writer {w}":
             whole = st.put(2, f"{_P}w{w}_whole", nested.body_reader(node, target)(_c(wbody)))
             for j, f in enumerate(target["fields"]):
                 cols[f["name"]] = st.put(3, f"{_P}w{w}_{j}_v", _c(whole)["record"][f["name"]])
@@ -452,11 +462,13 @@ def decode(
             ends[w] = st.put(3, f"{_P}w{w}_end", _c(whole)["next"])
             resolved.add(w)
             continue
+        values = []
         for j, f in enumerate(node["fields"]):
             vcol, cur, lv = reader_prog.read(f["type"], f"{_P}w{w}_{j}", wbody, cur, lv)
-            cols[f["name"]] = vcol
-        writer_fields[w] = cols
-        ends[w] = cur
+            values.append(vcol)
+        for own in same:
+            writer_fields[own] = {f["name"]: v for f, v in zip(catalog.node(own)["fields"], values)}
+            ends[own] = cur
 
     final = len(st.levels)
     end = None

@@ -348,3 +348,19 @@ def test_wide_types_decode(spark):
     # Truncated inside the double: malformed.
     short = spark.createDataFrame([(0, values[0][:9])], "i int, value binary")
     assert decoding.decode(short, catalog, 10).df.select(decoding.ERROR).first()[0] == "malformed_body"
+
+
+def test_many_versions_of_one_layout(spark):
+    """Writers with the same field types share a decode program, each with its own field names."""
+    def row(schema_id, *names):
+        fields = [{"name": n, "type": t} for n, t in zip(names, ("long", "string"))]
+        schema = {"type": "record", "name": "R", "fields": fields}
+        return {"schema_id": schema_id, "subject": "s-value", "version": schema_id, "schema_json": json.dumps(schema)}
+
+    few = SchemaCatalog.from_rows([row(1, "id", "message")])
+    many = SchemaCatalog.from_rows([row(1, "id", "message"), row(2, "number", "id"), *(row(i, "id", f"text{i}") for i in range(3, 60))])
+    values = spark.createDataFrame([(bytearray([0, 0, 0, 0, i, 6, 2, 0x41]),) for i in (1, 2, 59)], "value binary")
+    dec = decoding.decode(values, many, None)
+    got = {r[0]: json.loads(r[1]) for r in dec.df.select(dec.writer_id, dec.writer_json()).collect()}
+    assert got == {1: {"id": 3, "message": "A"}, 2: {"number": 3, "id": "A"}, 59: {"id": 3, "text59": "A"}}
+    assert len(dec.df.columns) == len(decoding.decode(values, few, None).df.columns)
