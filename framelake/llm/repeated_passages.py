@@ -39,13 +39,15 @@ def suffix_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray,
     span = PASSAGE - SEED + 1
     for row, _, data, offsets in textarrays.text_slices(texts):
         starts, ends, first = textarrays.word_borders(data, offsets)
+        if len(starts) < PASSAGE:
+            continue  # no text of the slice has a whole passage
         words = textarrays.word_hashes(data, starts, ends)
-        at = np.arange(max(0, len(words) - SEED + 1))
+        at = np.arange(len(words) - SEED + 1)
         seeds = textarrays.window_hashes(words, at, at + SEED)
         least, width = seeds, 1
         while 2 * width <= span:
             least, width = np.minimum(least[: len(least) - width], least[width:]), 2 * width
-        least = np.minimum(least[: len(least) - (span - width)], least[span - width :]) if len(least) > span - width else least[:0]
+        least = np.minimum(least[: len(least) - (span - width)], least[span - width :])
         owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
         whole = np.flatnonzero(owner[: len(least)] == owner[PASSAGE - 1 : PASSAGE - 1 + len(least)])
         new = np.ones(len(whole), bool)

@@ -133,6 +133,18 @@ def test_repeated_passages(docs, rows, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("n", [1, 9, 13, 20, 32, 34, 35])
+def test_a_short_text_alone_has_no_repeated_passage(n):
+    found = list(repeated_passages.suffix_runs(pa.array([" ".join(f"w{i}" for i in range(n))])))
+    assert sum(int(counts.sum()) for *_, counts, _, _ in found) == max(0, n - 34)
+
+
+def test_table_of_one_short_document(spark):
+    text = " ".join(f"w{i}" for i in range(20))
+    got = repeated_passages.remove_repeats(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
+    assert [(r["n_words"], r["n_removed"], r["kept_text"]) for r in got] == [(20, 0, text)]
+
+
 def test_tokens_round_trip(docs, rows, empty):
     path = tokens.vocabulary_path()
     plain = Tokenizer.from_file(path)
