@@ -123,10 +123,11 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates.near_duplicate_components(empty).count() == 0
 
 
-def test_repeated_passages(docs, rows, empty):
+@pytest.mark.parametrize("most", [repeated_passages.SUFFIXES, 100, 0])
+def test_repeated_passages(docs, rows, empty, most):
     words = {i: (t or "").encode().split() for i, t, *_ in rows}
     seen = Counter(tuple(w[j : j + 35]) for w in words.values() for j in range(len(w) - 34))
-    got = {r["doc_id"]: r["kept_text"] for r in repeated_passages.remove_repeats(docs).collect()}
+    got = {r["doc_id"]: r["kept_text"] for r in repeated_passages.remove_repeats(docs, most).collect()}
     for i, w in words.items():
         gone = {k for j in range(len(w) - 34) if seen[tuple(w[j : j + 35])] > 1 for k in range(j, j + 35)}
         assert got[i].encode() == b" ".join(x for k, x in enumerate(w) if k not in gone), i
@@ -139,6 +140,27 @@ def test_a_short_text_alone_has_no_repeated_passage(n):
     assert sum(int(counts.sum()) for *_, counts, _, _ in found) == max(0, n - 34)
 
 
+def test_a_common_line_does_not_gather_in_one_group(spark):
+    rng = random.Random(8)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    line = text(25)
+    docs = spark.createDataFrame([(i, f"{text(40)} {line} {text(40)}") for i in range(400)], "doc_id bigint, text string")
+    found = repeated_passages.repeated_runs(docs, 4, 1000).collect()
+    heavy = np.array([r["heavy"] for r in found if r["heavy"] is not None], np.int64).view(np.uint64)
+    begins = {}
+    for r in found:
+        if r["doc_id"] is not None:
+            begins.setdefault(r["doc_id"], set()).add(r["begin"])
+    texts = docs.join(spark.createDataFrame([(i, sorted(x)) for i, x in begins.items()], "doc_id bigint, begins array<int>"), "doc_id")
+
+    def largest_group(apart):
+        groups = repeated_passages.deal_runs(texts, 50, apart).selectExpr("bucket", "length(begins) / 4 as n").groupBy("bucket").sum("n").collect()
+        return max((n for _, n in groups), default=0)
+
+    assert largest_group(heavy[:0]) > 300 and largest_group(heavy) < 200
+    assert repeated_passages.repeats_of_heavy_seeds(texts, 50, heavy).count() == 0
+
+
 def test_table_of_one_short_document(spark):
     text = " ".join(f"w{i}" for i in range(20))
     got = repeated_passages.remove_repeats(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
