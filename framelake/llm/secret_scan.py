@@ -1,6 +1,7 @@
 """Secrets in text: candidates by pattern, false positives removed by a random forest.
 
-A candidate is a long run of key characters with a digit in it.  The forest judges it by
+A candidate is a long run of key characters with a digit in it, or whatever stands
+after an assignment or a word such as "password".  The forest judges it by
 its length and characters, how often the kind of character changes, how much of
 it is made of dictionary words, where the text comes from, and the words next to
 it.  It is trained from findings that people have labelled.
@@ -24,6 +25,15 @@ FIT_FINDINGS = 20_000
 TREES, DEPTH, LEAF, CUTS = 30, 8, 5, 12
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}")
+#: What a value follows: a sign of assignment, or a key word with blanks.  First letters are spelt out, as a search for those is fast.
+LABEL = re.compile(
+    r"(?:[=:]+>?\s*(?:(?i:bearer|basic)\s+)?"
+    r"|(?:P(?i:ass(?:word|wd|phrase|code)|wd)|p(?i:ass(?:word|wd|phrase|code)|wd)|S(?i:ecret)|s(?i:ecret)|T(?i:oken)|t(?i:oken)|K(?i:ey)|k(?i:ey)|B(?i:earer)|b(?i:earer))"
+    r"[sS]?[\"')\]]*\s+(?:(?i:is)\s+)?(?![=:]))"
+)
+_QUOTED = re.compile(r"""(["'])((?:(?!\1)[^\n])+)\1""")
+_VALUE = re.compile(r"\S+")
+_PART = re.compile(r"""[^\s&;,=:"'<>]+""")
 _DIGIT = re.compile("[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
 _KINDS = str.maketrans({**{c: "d" for c in "0123456789"}, **{chr(c): "l" for c in range(97, 123)}, **{chr(c): "u" for c in range(65, 91)}})
@@ -44,15 +54,38 @@ class Forest(NamedTuple):
     dictionary: frozenset[str]
 
 
+def _labelled(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of what follows each label: a quoted value, or all up to the next blank.
+
+    Within such a value, as in an address with parameters, each further label
+    gives the part up to the next separator, so long texts without blanks take
+    no more than linear time.
+    """
+    covered = 0
+    for m in LABEL.finditer(text):
+        at = m.end()
+        if quoted := _QUOTED.match(text, at):
+            yield quoted.span(2)
+        elif at < covered:
+            if part := _PART.match(text, at):
+                yield part.span()
+        elif value := _VALUE.match(text, at):
+            covered = value.end()
+            yield value.span()
+
+
 def find_candidates(text: str | None) -> list[Finding]:
-    """Candidates of a whole text with the last two words before and the first after."""
+    """Candidates of a whole text with the last two words before and the first after.
+
+    They may overlap: a labelled value can have a long run in it.
+    """
+    text = text or ""
+    spans = {m.span() for m in CANDIDATE.finditer(text) if _DIGIT.search(m.group())}
     out = []
-    for m in CANDIDATE.finditer(text or ""):
-        if not _DIGIT.search(m.group()):
-            continue
-        before = _WORD.findall(text[max(0, m.start() - _BESIDE) : m.start()].lower())[-2:]
-        after = _WORD.findall(text[m.end() : m.end() + _BESIDE].lower())[:1]
-        out.append(Finding(m.start(), m.group(), tuple(before), tuple(after)))
+    for start, end in sorted(spans.union(_labelled(text))):
+        before = _WORD.findall(text[max(0, start - _BESIDE) : start].lower())[-2:]
+        after = _WORD.findall(text[end : end + _BESIDE].lower())[:1]
+        out.append(Finding(start, text[start:end], tuple(before), tuple(after)))
     return out
 
 
@@ -65,10 +98,11 @@ def describe(x: Finding, path: str | None, words: dict[str, float], dictionary:
     value, n = x.value, len(x.value)
     kinds = value.translate(_KINDS)
     counts = Counter(value)
+    digits, upper, lower = (kinds.count(k) / n for k in "dul")
     parts = [w for w in _WORD.findall(value.lower()) if len(w) > 2]
     odds = [words.get(w, 0.0) for w in _context(x, path)]
     return [
-        n, kinds.count("d") / n, kinds.count("u") / n, kinds.count("l") / n,
+        n, digits, upper, lower, 1 - digits - upper - lower,
         sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
         -sum(c / n * math.log2(c / n) for c in counts.values()),
         sum(len(w) for w in parts if w in dictionary) / n,
@@ -102,16 +136,22 @@ def _grow(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> list[tuple]
     return nodes
 
 
+def _meant(text: str, value: str | None) -> Finding | None:
+    return max((x for x in find_candidates(text) if value is None or x.value == value), key=lambda x: len(x.value), default=None)
+
+
 def fit(findings: DataFrame, size: int = FIT_FINDINGS) -> Forest:
     """A forest from labelled ``findings`` (text, path, secret): each text around one candidate, secret 0 or 1.
 
+    If a text has more candidates, the column ``value`` says which one is meant;
+    without that column, or where it is null, it is the longest.
     About ``size`` findings are used, chosen by hash.  Rows without a candidate or
     label are passed over.  Without any findings, nothing is called a secret.
     """
-    findings = findings.where("secret is not null and text is not null").select("text", "path", "secret")
+    findings = findings.where("secret is not null and text is not null").select("text", "path", "secret", F.col("value") if "value" in findings.columns else F.lit(None).cast("string").alias("value"))
     share = min(1.0, size / max(1, findings.count()))
-    rows = findings.where(F.pmod(F.xxhash64("text", "path"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("text", "path", "secret").toArrow().to_pylist()
-    known = [(found[0], row["path"], int(row["secret"])) for row in rows if (found := find_candidates(row["text"]))]
+    rows = findings.where(F.pmod(F.xxhash64("text", "path"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("text", "path", "secret", "value").toArrow().to_pylist()
+    known = [(found, row["path"], int(row["secret"])) for row in rows if (found := _meant(row["text"], row["value"]))]
     if not known:
         return Forest([[(0.0,)]], {}, frozenset())
     y = np.array([label for _, _, label in known], float)

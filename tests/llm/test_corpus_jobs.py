@@ -222,3 +222,24 @@ def test_secrets_are_told_from_numbers(spark):
     forest = secret_scan.fit(spark.createDataFrame(findings, "text string, path string, secret int"))
     docs = spark.createDataFrame([(1, f'a token = "{value(999)}"', "src"), (2, "order number 123456789012345678", None), (3, None, None)], "doc_id bigint, text string, source string")
     assert {r["doc_id"]: r["secret"] for r in secret_scan.scan(docs, forest).collect()} == {1: True, 2: False}
+
+
+def test_passwords_of_any_length_and_characters_are_candidates():
+    # Made-up credentials.
+    values = {
+        "password: hunter2 ok": "hunter2", "the password is Tr0ub4dor&3": "Tr0ub4dor&3", 'secret = "correct horse battery"': "correct horse battery",
+        "note: token: aB.c$d!e@f": "aB.c$d!e@f", "Authorization: Bearer ab.cd-ef.gh": "ab.cd-ef.gh", "see http://h/x?key=abcDEF&n=1": "abcDEF", "API_KEY=onlyLettersHere": "onlyLettersHere",
+    }
+    for text, value in values.items():
+        assert value in [x.value for x in secret_scan.find_candidates(text)], text
+    assert len(secret_scan.find_candidates("a=b;" * 100_000)) == 100_000
+
+
+def test_short_passwords_are_told_from_words(spark):
+    # Made-up passwords.
+    rng = random.Random(4)
+    password = lambda: "".join(rng.choices("abcdefgXYZ2345$!.@", k=10))
+    findings = [(f"my password: {password()} here", "src", 1) if i % 2 else (f"my password: {rng.choice(['see', 'lost', 'none', 'later'])} here", "src", 0) for i in range(200)]
+    forest = secret_scan.fit(spark.createDataFrame(findings, "text string, path string, secret int"))
+    docs = spark.createDataFrame([(1, "my password: dX4$a.g2!c here", "src"), (2, "my password: gone here", "src")], "doc_id bigint, text string, source string")
+    assert {r["doc_id"]: r["secret"] for r in secret_scan.scan(docs, forest).collect()} == {1: True, 2: False}
