@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framelake.llm.store import save
+
 #: Labelled findings that the forest is fitted on, about.
 FIT_FINDINGS = 20_000
 TREES, DEPTH, LEAF, CUTS = 30, 8, 5, 12
@@ -148,9 +150,11 @@ def fit(findings: DataFrame, size: int = FIT_FINDINGS) -> Forest:
     About ``size`` findings are used, chosen by hash.  Rows without a candidate or
     label are passed over.  Without any findings, nothing is called a secret.
     """
-    findings = findings.where("secret is not null and text is not null").select("text", "path", "secret", F.col("value") if "value" in findings.columns else F.lit(None).cast("string").alias("value"))
+    value = F.col("value") if "value" in findings.columns else F.lit(None).cast("string").alias("value")
+    findings = save(findings.where("secret is not null and text is not null").select("text", "path", "secret", value), "findings")
     share = min(1.0, size / max(1, findings.count()))
-    rows = findings.where(F.pmod(F.xxhash64("text", "path"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("text", "path", "secret", "value").toArrow().to_pylist()
+    rows = findings.where(F.pmod(F.xxhash64("text", "path"), F.lit(1 << 20)) < share * (1 << 20)).toArrow().to_pylist()
+    rows.sort(key=lambda x: (x["text"], x["path"] or "", x["secret"], x["value"] or ""))
     known = [(found, row["path"], int(row["secret"])) for row in rows if (found := _meant(row["text"], row["value"]))]
     if not known:
         return Forest([[(0.0,)]], {}, frozenset())
