@@ -66,8 +66,11 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 
 def page_dictionary(pages: DataFrame) -> bytes:
     """A compression dictionary for ``pages`` (page_id, html); empty if there is too little to learn from."""
-    begin = F.encode(F.left("html", F.lit(SAMPLE_BYTES)), "UTF-8").alias("html")
-    rows = pages.where("html != ''").select(F.xxhash64("page_id").alias("chance"), begin).orderBy("chance").limit(SAMPLES).collect()
+    pages = pages.withColumn("chance", F.xxhash64("page_id"))
+    # Hashes alone are ordered, so that no task sends html of pages that aren't chosen.
+    last = pages.select("chance").orderBy("chance").limit(SAMPLES).agg(F.max("chance")).first()[0]
+    chosen = pages.where((F.col("html") != "") & (F.col("chance") <= F.lit(last)))
+    rows = chosen.select(F.encode(F.left("html", F.lit(SAMPLE_BYTES)), "UTF-8").alias("html")).limit(SAMPLES).collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [page_record(0, None, bytes(r["html"]), None, "") for r in rows]).as_bytes()
     except zstandard.ZstdError:
