@@ -24,6 +24,9 @@ PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "str
 # Logical types decoded to Spark's date and timestamp types, by base type.
 LOGICAL_TYPES = {"int": ("date",), "long": ("timestamp-millis", "timestamp-micros")}
 
+# Milliseconds on either side of 1970 that Spark's timestamps, counted in microseconds, can hold.
+MOST_MILLIS = (2**63 - 1) // 1000
+
 # Attributes kept by the Parsing Canonical Form, in the order the
 # specification prescribes.
 CANONICAL_ATTRIBUTES = ("name", "type", "fields", "symbols", "items", "values", "size")

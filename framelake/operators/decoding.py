@@ -42,6 +42,7 @@ from pyspark.sql import types as T
 
 from framelake.functions import avro_schema
 from framelake.functions.binary import sql_string, unzigzag_sql, utf8_text, varint_digits_sql, varint_from_digits_sql
+from framelake.functions.defaults import default_column
 from framelake.operators import framing, nested
 from framelake.operators.catalog import SchemaCatalog
 
@@ -124,6 +125,7 @@ class _BodyReader:
             if logical == "date":
                 value = f"date_from_unix_date({value})"
             elif logical == "timestamp-millis":
+                ok = f"{ok} AND {value} BETWEEN {-avro_schema.MOST_MILLIS} AND {avro_schema.MOST_MILLIS}"
                 value = f"timestamp_millis({value})"
             elif logical == "timestamp-micros":
                 value = f"timestamp_micros({value})"
@@ -289,10 +291,10 @@ class Decoded:
             if w in self.resolved:
                 expr = _c(cols[name])
             elif fp.writer_index is None:
-                expr = F.lit(fp.default).cast(rtype)
+                expr = default_column(rfield["type"], fp.default)
             else:
-                wname = self.catalog.node(w)["fields"][fp.writer_index]["name"]
-                expr = _promote(_c(cols[wname]), self._writer_type(w, wname), rtype)
+                written = self.catalog.node(w)["fields"][fp.writer_index]
+                expr = _promote(_c(cols[written["name"]]), written["type"], rfield["type"])
             cond = self.writer_id == w
             cases = F.when(cond, expr) if cases is None else cases.when(cond, expr)
         if cases is None:
@@ -304,10 +306,6 @@ class Decoded:
         names = [f["name"] for f in self.catalog.node(reader_id)["fields"]]
         return F.when(self.ok, F.struct(*[self.field(n, reader_id).alias(n) for n in names]))
 
-    def _writer_type(self, w: int, name: str) -> T.DataType:
-        wf = next(f for f in self.catalog.node(w)["fields"] if f["name"] == name)
-        return avro_schema.spark_type(wf["type"])
-
     def writer_field(self, name: str, as_type: str | None = None) -> Column:
         """A field of the record read with its own writer schema.
 
@@ -356,17 +354,32 @@ class Decoded:
         return self.df.select(*cols)
 
 
-def _promote(col: Column, wtype: T.DataType, rtype: T.DataType) -> Column:
-    if wtype == rtype:
-        return col
+def _only_type(node: Any) -> Any:
+    """The type of a union of null and one type; other types as they are."""
+    if avro_schema.type_name(node) != "union":
+        return node
+    types = [b for b in node["branches"] if avro_schema.type_name(b) != "null"]
+    return types[0] if len(types) == 1 else node
+
+
+def _promote(col: Column, writer: Any, reader: Any) -> Column:
+    """A value written as ``writer`` as the reader's type holds it."""
+    writer, reader = _only_type(writer), _only_type(reader)
+    wtype, rtype = avro_schema.spark_type(writer), avro_schema.spark_type(reader)
     if isinstance(wtype, T.BinaryType) and isinstance(rtype, T.StringType):
         return utf8_text(col)
-    if isinstance(wtype, T.StructType) and isinstance(rtype, T.StructType):
-        # Inner records are matched by field name too, as a cast would not do.
-        written = {f.name: f.dataType for f in wtype}
-        fields = [_promote(col[f.name], written[f.name], f.dataType) if f.name in written else F.lit(None).cast(f.dataType) for f in rtype]
-        return F.when(col.isNotNull(), F.struct(*(x.alias(f.name) for x, f in zip(fields, rtype))))
-    return col.cast(rtype)
+    if avro_schema.type_name(writer) == avro_schema.type_name(reader) == "record" and writer is not reader:
+        # Inner records are matched by field name and take defaults too, as a cast would not do.
+        types = {f["name"]: f["type"] for f in reader["fields"]}
+        fields = []
+        for plan in avro_schema.resolve(writer, reader):
+            if plan.writer_index is None:
+                fields.append(default_column(types[plan.name], plan.default).alias(plan.name))
+            else:
+                written = writer["fields"][plan.writer_index]
+                fields.append(_promote(col[written["name"]], written["type"], types[plan.name]).alias(plan.name))
+        return F.when(col.isNotNull(), F.struct(*fields))
+    return col if wtype == rtype else col.cast(rtype)
 
 
 def decode(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.functions.avro_schema import spark_type, type_name
+from framelake.functions.defaults import default_column
 from framelake.functions.kafka import decimal_id, default_partition, strip_spaces
 from framelake.operators import decoding, encoding, framing
 from framelake.operators.catalog import SchemaCatalog
@@ -132,8 +133,10 @@ def frame_outbox(checked: DataFrame, catalog: SchemaCatalog, topic_configs: Data
         "tag": F.lit(None).cast("string"),
     }
     value: Column | None = None
-    for w, entry in catalog.value_schemas.items():
-        node = entry.node
+    # Only what some topic is written under; other schemas of the catalog may need fields that the outbox lacks.
+    subjects = [r["value_subject"] for r in topic_configs.select("value_subject").distinct().collect()]
+    for w in sorted({catalog.latest(subject) for subject in subjects} & set(catalog.value_schemas)):
+        node = catalog.node(w)
         fields = {}
         for f in node["fields"]:
             if f["name"] in available:
@@ -144,6 +147,7 @@ def frame_outbox(checked: DataFrame, catalog: SchemaCatalog, topic_configs: Data
         framed = encoding.registry_framed(catalog, w, fields)
         cond = F.col("reader_id") == w
         value = F.when(cond, framed) if value is None else value.when(cond, framed)
+    value = F.lit(None).cast("binary") if value is None else value
     key = key_text.cast("binary")
     return valid.select(
         "outbox_seq",
@@ -268,7 +272,7 @@ def _carried(dec: decoding.Decoded, field: dict) -> Column:
     if "default" not in field:
         return own
     having = [w for w, columns in dec.writer_fields.items() if field["name"] in columns]
-    return F.when(dec.writer_id.isin(having), own).otherwise(F.lit(field["default"]).cast(kind))
+    return F.when(dec.writer_id.isin(having), own).otherwise(default_column(field["type"], field["default"]))
 
 
 def retyped_records(env: DataFrame, catalog: SchemaCatalog, reader_id: int, topic: str, partitions: int) -> DataFrame:
