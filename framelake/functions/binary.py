@@ -90,8 +90,8 @@ def varint_hex(unsigned: Column) -> Column:
 
 
 def long_bytes(value: Column) -> Column:
-    """Avro binary encoding of a ``long``."""
-    return F.unhex(varint_hex(zigzag(value)))
+    """Avro binary encoding of a ``long``; null for null."""
+    return F.when(value.isNotNull(), F.unhex(varint_hex(zigzag(value))))
 
 
 def string_bytes(text: Column) -> Column:

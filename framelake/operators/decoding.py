@@ -95,8 +95,8 @@ def _q(name: str) -> str:
 class _BodyReader:
     """Builds the column program, as SQL text, that reads one Avro value."""
 
-    def __init__(self, stages: _Stages):
-        self.s = stages
+    def __init__(self, stages: _Stages, strict_text: bool = False):
+        self.s, self.strict_text = stages, strict_text
 
     def varint(self, tag: str, body: str, pos: str, level: int) -> tuple[str, str, int]:
         d = self.s.put(level, tag + "_d", varint_digits_sql(_q(body), _q(pos)))
@@ -139,6 +139,8 @@ class _BodyReader:
             lv += 1
             ok = f"{_q(ln)} >= 0 AND {_q(ln)} <= octet_length({b}) - {_q(st)} + 1"
             raw = f"substr({b}, {_q(st)}, CAST({_q(ln)} AS INT))"
+            if self.strict_text and kind == "string":
+                ok = f"{ok} AND is_valid_utf8(CAST({raw} AS STRING))"
             value = f"make_valid_utf8(CAST({raw} AS STRING))" if kind == "string" else raw
             v = s.put(lv, tag + "_v", f"CASE WHEN {ok} THEN {value} END")
             e = s.put(lv, tag + "_e", f"CASE WHEN {ok} THEN {_q(st)} + CAST({_q(ln)} AS INT) END")
@@ -382,6 +384,16 @@ def _promote(col: Column, writer: Any, reader: Any) -> Column:
     return col if wtype == rtype else col.cast(rtype)
 
 
+def frame_writer(value: Column, catalog: SchemaCatalog) -> Column:
+    """Id of the value schema that a frame names; null if there is no frame or no such schema."""
+    kind, named = framing.frame_kind(value), framing.registry_schema_id(value)
+    from_print = F.lit(None)
+    for fingerprint, i in catalog.by_fingerprint().items():
+        from_print = F.when(framing.fingerprint_hex(value) == fingerprint, F.lit(i)).otherwise(from_print)
+    writer = F.when(kind == framing.REGISTRY, F.when(named.isin(list(catalog.value_schemas)), named))
+    return writer.when(kind == framing.SINGLE_OBJECT, from_print).cast("bigint")
+
+
 def decode(
     df: DataFrame,
     catalog: SchemaCatalog,
@@ -391,6 +403,7 @@ def decode(
     framing_mode: str = FRAMED,
     bare_schema: int = 2,
     fixed_schema: int | None = None,
+    strict_text: bool = False,
 ) -> Decoded:
     """Plan the decode of ``df[value]`` against ``catalog``.
 
@@ -399,6 +412,8 @@ def decode(
     own writer schema.  ``framing_mode`` is FRAMED, LENIENT (bare bodies are
     written with ``bare_schema``) or SKIP_HEADER (five bytes dropped
     unchecked, body written with ``fixed_schema``, leftover bytes ignored).
+    With ``strict_text`` a string that isn't valid UTF-8 makes its body malformed;
+    otherwise its invalid bytes are replaced.
     """
     v = _c(value)
     writers = catalog.value_schemas
@@ -413,19 +428,7 @@ def decode(
         body = framing.tail(v, framing.REGISTRY_HEADER_BYTES + 1)
         candidates = [fixed_schema]
     else:
-        sid = framing.registry_schema_id(v)
-        fp = framing.fingerprint_hex(v)
-        by_fp = catalog.by_fingerprint()
-        from_fp = None
-        for hexfp, i in by_fp.items():
-            cond = fp == hexfp
-            from_fp = F.when(cond, F.lit(i)) if from_fp is None else from_fp.when(cond, F.lit(i))
-        from_fp = (from_fp if from_fp is not None else F.lit(None)).cast("bigint")
-        known = list(writers)
-        writer = (
-            F.when(kind == framing.REGISTRY, F.when(sid.isin(known), sid))
-            .when(kind == framing.SINGLE_OBJECT, from_fp)
-        )
+        writer = frame_writer(v, catalog)
         body = framing.body(v)
         if framing_mode == LENIENT:
             bare = (kind == framing.UNFRAMED) & (F.octet_length(v) > 0) & ~F.coalesce(framing.starts_like_frame(v), F.lit(False))
@@ -443,7 +446,7 @@ def decode(
     st.put(0, BODY, body)
     st.put(0, _P + "badframe", bad_frame)
 
-    reader_prog = _BodyReader(st)
+    reader_prog = _BodyReader(st, strict_text)
     writer_fields: dict[int, dict[str, str]] = {}
     ends = {}
     resolved: set[int] = set()
@@ -468,7 +471,7 @@ def decode(
         cur, lv = pos, 2
         target = catalog.node(reader) if isinstance(reader, int) else node
         if layout == f"writer {w}":
-            whole = st.put(2, f"{_P}w{w}_whole", nested.body_reader(node, target)(_c(wbody)))
+            whole = st.put(2, f"{_P}w{w}_whole", nested.body_reader(node, target, strict_text)(_c(wbody)))
             for j, f in enumerate(target["fields"]):
                 cols[f["name"]] = st.put(3, f"{_P}w{w}_{j}_v", _c(whole)["record"][f["name"]])
             writer_fields[w] = cols

@@ -64,12 +64,6 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def json_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read landed JSON lines against the typed schema (id long, message
-    string); valid records carry values, bad lines carry a reason."""
-    return parse_landed_lines(tables.read_table(spark, data_dir, "json_landing"))
-
-
 def ingest_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[str, str]:
     """Write valid landed records as a typed table and bad lines to a
     quarantine; returns both folders."""
@@ -82,6 +76,15 @@ def ingest_landing(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return good, bad
 
 
+def json_landing_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Read landed JSON lines against the typed schema (id long, message
+    string), store valid records as a table and bad lines with a reason;
+    returns both together."""
+    good, bad = ingest_landing(spark, data_dir, run_dir)
+    both = spark.read.parquet(good).unionByName(spark.read.parquet(bad), allowMissingColumns=True)
+    return both.select("file_path", "line_no", "id", "message", "error")
+
+
 def folder_of(path):
     return F.regexp_extract(path, "^(.*)/[^/]*$", 1)
 
@@ -202,28 +205,38 @@ def landing_vs_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 TYPED_JSON_SCHEMA = "id bigint, message string"
 
 
-def append_run(env_slice: DataFrame, catalog: SchemaCatalog, dataset: str, quarantine: str) -> None:
+def append_run(env_slice: DataFrame, catalog: SchemaCatalog, dataset: str, quarantine: str, name: str) -> None:
     """Decode one delivered slice and append its records to ``dataset``;
     earlier files are never rewritten.  Undecodable rows are appended to
-    ``quarantine`` with their error name."""
+    ``quarantine`` with their error name.
+
+    ``name`` is the slice's own: repeating a run that failed, at whatever
+    point, or one that did not, adds nothing twice."""
     dec = decoding.decode(env_slice, catalog, 2)
     decoded = dec.df.where(F.col("value").isNotNull()).select(
         *POSITION, dec.field("id").alias("id"), dec.field("message").alias("message"), dec.error.alias("error")
     ).persist()
-    decoded.where(F.col("error").isNull()).select("id", "message").write.mode("append").json(dataset)
-    decoded.where(F.col("error").isNotNull()).select(*POSITION, "error").write.mode("append").parquet(quarantine)
+    good = decoded.where(F.col("error").isNull()).select("id", "message")
+    bad = decoded.where(F.col("error").isNotNull()).select(*POSITION, "error")
+    workspace.land_once(decoded.sparkSession, lambda path: good.write.mode("overwrite").json(path), dataset, name)
+    workspace.land_once(decoded.sparkSession, lambda path: bad.write.mode("overwrite").parquet(path), quarantine, name)
     decoded.unpersist()
 
 
 def offset_slices(env: DataFrame, runs: int) -> list[DataFrame]:
     """Split the log into ``runs`` consecutive, disjoint offset ranges per
-    (topic, partition), as successive batch reads of a topic would deliver."""
-    bounds = env.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    sliced = env.join(bounds, ["topic", "partition"])
-    span = F.col("_hi") - F.col("_lo") + 1
-    run_of = F.least(F.floor((F.col("offset") - F.col("_lo")) * runs / span), F.lit(runs - 1))
-    sliced = sliced.withColumn("_run", run_of)
-    return [sliced.where(F.col("_run") == r).drop("_lo", "_hi", "_run") for r in range(runs)]
+    (topic, partition), as successive batch reads of a topic would deliver.
+
+    The ranges are plain bounds, which reach the scan: a slice reads only the row groups that hold it."""
+    ends = env.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+    slices = []
+    for r in range(runs):
+        inside = F.lit(False)
+        for x in ends:
+            low, high = (x["low"] + (x["high"] + 1 - x["low"]) * k // runs for k in (r, r + 1))
+            inside = inside | ((F.col("topic") == x["topic"]) & (F.col("partition") == x["partition"]) & (F.col("offset") >= low) & (F.col("offset") < high))
+        slices.append(env.where(inside))
+    return slices
 
 
 def append_json_batches(spark: SparkSession, data_dir: str, runs: int = 2, out_dir: str | None = None) -> DataFrame:
@@ -234,8 +247,8 @@ def append_json_batches(spark: SparkSession, data_dir: str, runs: int = 2, out_d
     run = out_dir or workspace.new_run_dir(spark, "json-append")
     dataset, quarantine = workspace.sub(run, "records"), workspace.sub(run, "quarantine")
     catalog = load_catalog(spark, data_dir)
-    for part in offset_slices(tables.read_envelopes(spark, data_dir), runs):
-        append_run(part, catalog, dataset, quarantine)
+    for k, part in enumerate(offset_slices(tables.read_envelopes(spark, data_dir), runs)):
+        append_run(part, catalog, dataset, quarantine, f"run-{k}")
     return spark.read.schema(TYPED_JSON_SCHEMA).json(dataset)
 
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,3 +54,53 @@ def _join(root: str, *parts: str) -> str:
 
 def sub(path: str, *parts: str) -> str:
     return _join(path, *parts)
+
+
+def _files(spark: SparkSession, path: str):
+    """Hadoop's path object and the file system that holds it, so that any store works."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    at, files = _files(spark, path)
+    return files.exists(at)
+
+
+def land_once(spark: SparkSession, write: Callable[[str], None], folder: str, name: str) -> None:
+    """Put what ``write`` writes into the flat ``folder``, exactly once for each ``name``.
+
+    ``write`` gets a folder that readers of ``folder`` don't see.  Only when all of it is there are the
+    files moved.  A repetition after a failure writes again what was not finished, and else
+    just moves the remaining files.
+    """
+    staged = sub(folder, "_staged", name)
+    if not exists(spark, sub(staged, "_SUCCESS")):
+        write(staged)
+    at, files = _files(spark, staged)
+    for status in files.listStatus(at):
+        file = status.getPath()
+        if not file.getName().startswith(("_", ".")):
+            target = spark._jvm.org.apache.hadoop.fs.Path(sub(folder, f"{name}-{file.getName()}"))
+            if not files.rename(file, target):
+                raise OSError(f"could not move {file} to {target}")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Put a small file in place as a whole, unless there is one; tells whether it was put."""
+    context = spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(spark._jsc.hadoopConfiguration())
+    at, files = _files(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    stream = files.create(at)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    target, _ = _files(spark, path)
+    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    try:
+        # Unlike a file system's own rename, this never replaces a file.
+        context.rename(files.makeQualified(at), files.makeQualified(target), spark.sparkContext._gateway.new_array(rename, 0))
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        files.delete(at, False)
+        return False
+    return True

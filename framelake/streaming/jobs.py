@@ -16,8 +16,9 @@ Undecodable rows go to a quarantine folder with their position and error.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,11 +89,12 @@ def land_decoded(stream: DataFrame, catalog, reader_id: int, fields, run: str, n
 
 
 def land_event_struct(stream: DataFrame, catalog, run: str, reader_id: int = PINNED_READER, trigger=None) -> str:
-    """``Event`` structs as gzip Parquet, one folder per micro-batch."""
+    """``Event`` structs as gzip Parquet, all in one folder, each micro-batch's files exactly once."""
     out = workspace.sub(run, "events")
 
     def write(rows: DataFrame, folder: str) -> None:
-        rows.write.mode("overwrite").option("compression", "gzip").parquet(workspace.sub(out, folder))
+        files = lambda path: rows.write.mode("overwrite").option("compression", "gzip").parquet(path)
+        workspace.land_once(rows.sparkSession, files, out, folder.replace("=", "-"))
 
     land_decoded(stream, catalog, reader_id, lambda dec: [dec.record(reader_id).alias("Event")], run, "events", write, trigger)
     return out
@@ -105,7 +107,7 @@ def land_event_struct_gzip(spark: SparkSession, data_dir: str, run_dir: str | No
     gzip Parquet; returns the landed rows."""
     run = run_dir or workspace.new_run_dir(spark, "event-struct")
     out = land_event_struct(tables.stream_envelopes(spark, data_dir, max_files_per_trigger), lambda: load_catalog(spark, data_dir), run, trigger=trigger)
-    return spark.read.parquet(out).select("Event")
+    return spark.read.parquet(out)
 
 
 PARCEL_READER = 22
@@ -206,12 +208,12 @@ DEFAULT_LINE_SEPARATOR = "\n"
 
 
 def land_text(stream: DataFrame, catalog, run: str, prefix: str = DEFAULT_PREFIX, sep: str = DEFAULT_LINE_SEPARATOR,
-              echo: bool = False, trigger=None) -> tuple[str, str]:
+              echo: Callable[[str], None] | None = None, trigger=None) -> tuple[str, str]:
     """Messages as UTF-8 text lines and prefixed console lines.
 
     Each micro-batch writes its text files and its console lines into
     folders named after the batch id, replacing them when a batch is
-    replayed.  With ``echo`` the executors also print the console lines.
+    replayed.  Executors also call ``echo``, if given, with each console line.
     """
     text_dir, lines_dir = workspace.sub(run, "text"), workspace.sub(run, "console")
 
@@ -220,19 +222,19 @@ def land_text(stream: DataFrame, catalog, run: str, prefix: str = DEFAULT_PREFIX
         lines = rows.withColumn("console_line", F.concat(F.lit(prefix), F.col("message")))
         lines.write.mode("overwrite").parquet(workspace.sub(lines_dir, folder))
         if echo:
-            lines.select("console_line").foreach(lambda r: print(r.console_line))
+            lines.select("console_line").foreach(lambda r: echo(r.console_line))
 
     land_decoded(stream, catalog, TYPED_READER, lambda dec: [dec.field("message").alias("message")], run, "text", write, trigger)
     return text_dir, lines_dir
 
 
 def land_message_text(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX, sep: str = DEFAULT_LINE_SEPARATOR,
-                      run_dir: str | None = None) -> DataFrame:
+                      run_dir: str | None = None, echo: Callable[[str], None] | None = print) -> DataFrame:
     """Stream the log, decode into the typed reader, write each message as
-    a line of UTF-8 text and emit it as a console line with a fixed prefix;
-    returns (message, console_line) per landed record."""
+    a line of UTF-8 text and print it on the executors' consoles with a fixed
+    prefix; returns (message, console_line) per landed record."""
     run = run_dir or workspace.new_run_dir(spark, "message-text")
-    _, lines = land_text(tables.stream_envelopes(spark, data_dir), lambda: load_catalog(spark, data_dir), run, prefix, sep)
+    _, lines = land_text(tables.stream_envelopes(spark, data_dir), lambda: load_catalog(spark, data_dir), run, prefix, sep, echo)
     return spark.read.parquet(lines).select("message", "console_line")
 
 
@@ -250,11 +252,20 @@ def archive_raw_envelopes(spark: SparkSession, data_dir: str, run_dir: str | Non
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(out)
 
 
-def write_batches(stream: DataFrame, catalog, run: str, trigger=None) -> str:
-    """Decoded records written per micro-batch under ``batch_id=<id>``."""
+PartitionCode = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def write_batches(stream: DataFrame, catalog, run: str, trigger=None, code: PartitionCode | None = None, columns: str = TYPED_JSON_SCHEMA) -> str:
+    """Decoded records written per micro-batch under ``batch_id=<id>``.
+
+    ``code`` runs on each partition of a batch: it gets the records (id, message) and gives what is
+    to be written, in ``columns``.  What it gives is committed for the whole batch at once, so a
+    failure in any partition leaves nothing, and the batch is run again.
+    """
     out = workspace.sub(run, "batches")
 
     def write(rows: DataFrame, folder: str) -> None:
+        rows = rows if code is None else rows.mapInArrow(code, columns)
         rows.write.mode("overwrite").parquet(workspace.sub(out, folder))
 
     land_decoded(stream, catalog, TYPED_READER, _typed_fields, run, "batches", write, trigger)
@@ -262,13 +273,15 @@ def write_batches(stream: DataFrame, catalog, run: str, trigger=None) -> str:
 
 
 def foreach_batch_idempotent(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run caller code on each micro-batch of decoded records, writing each
-    batch to its own folder so a replayed batch replaces its output;
-    returns every batch's rows with their batch id."""
+                             max_files_per_trigger: int | None = None, code: PartitionCode | None = None,
+                             columns: str = TYPED_JSON_SCHEMA) -> DataFrame:
+    """Run the caller's ``code`` on each partition of each micro-batch of decoded
+    records, writing what it gives to the batch's own folder so a replayed batch
+    replaces its output; returns every batch's rows with their batch id.
+    Without ``code`` the records are written as they are."""
     run = run_dir or workspace.new_run_dir(spark, "foreach-batch")
-    out = write_batches(tables.stream_envelopes(spark, data_dir, max_files_per_trigger), lambda: load_catalog(spark, data_dir), run)
-    return spark.read.parquet(out).select("id", "message", F.col("batch_id").cast("bigint"))
+    out = write_batches(tables.stream_envelopes(spark, data_dir, max_files_per_trigger), lambda: load_catalog(spark, data_dir), run, code=code, columns=columns)
+    return spark.read.parquet(out).withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 def republish(stream: DataFrame, catalog, reader_id: int, topic: str, partitions: int, run: str, trigger=None,

@@ -91,6 +91,39 @@ def decode_body(schema: dict, body: bytes, check_trailing: bool = True):
     return rec, None
 
 
+def write_long(n: int) -> bytes:
+    n = (n << 1) ^ (n >> 63)
+    out = bytearray()
+    while n > 0x7F:
+        out.append(n & 0x7F | 0x80)
+        n >>= 7
+    return bytes([*out, n])
+
+
+def write_value(t, value) -> bytes:
+    """A value's shortest encoding, with map entries in the order of their keys."""
+    if isinstance(t, list):
+        at = next(i for i, b in enumerate(t) if (b == "null") == (value is None))
+        return write_long(at) + write_value(t[at], value)
+    kind = t if isinstance(t, str) else t["type"]
+    if isinstance(kind, (dict, list)):
+        return write_value(kind, value)
+    if kind == "record":
+        return b"".join(write_value(f["type"], value[f["name"]]) for f in t["fields"])
+    if kind in ("array", "map"):
+        pairs = sorted((k.encode(), x) for k, x in value.items()) if kind == "map" else value
+        items = [write_value("bytes", k) + write_value(t["values"], x) for k, x in pairs] if kind == "map" else [write_value(t["items"], x) for x in pairs]
+        return (write_long(len(items)) if items else b"") + b"".join(items) + b"\0"
+    if kind in ("int", "long"):
+        return write_long(value)
+    if kind in ("string", "bytes"):
+        raw = value.encode() if kind == "string" else value
+        return write_long(len(raw)) + raw
+    if kind == "enum":
+        return write_long(t["symbols"].index(value))
+    return {"null": lambda: b"", "fixed": lambda: value, "boolean": lambda: bytes([value]), "float": lambda: struct.pack("<f", value), "double": lambda: struct.pack("<d", value)}[kind]()
+
+
 def frame_of(value: bytes | None):
     if value is None:
         return None
