@@ -75,8 +75,10 @@ def phrase_matches(terms: DataFrame, postings: DataFrame, items: DataFrame, wind
     expected = pointed.select("doc_id", "item_id", "start").join(known, "item_id").withColumn("position", F.col("start") + F.col("place"))
     found = expected.join(postings, ["doc_id", "term", "position"])
     line = Window.partitionBy("doc_id", "item_id", "start")
-    runs = found.withColumn("run", F.col("place") - F.row_number().over(line.orderBy("place")))
-    long = runs.withColumn("length", F.count(F.lit(1)).over(line.partitionBy("doc_id", "item_id", "start", "run"))).where(F.col("length") >= needed)
+    # A row that comes twice has each place twice, which must neither part a run nor lengthen it.
+    runs = found.withColumn("run", F.col("place") - F.dense_rank().over(line.orderBy("place")))
+    run = line.partitionBy("doc_id", "item_id", "start", "run")
+    long = runs.withColumn("length", F.max("place").over(run) - F.min("place").over(run) + 1).where(F.col("length") >= needed)
     return long.select("doc_id", "item_id", "position").distinct()
 
 

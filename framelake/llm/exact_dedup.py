@@ -10,6 +10,7 @@ shuffle, in which no group can then be large.
 from __future__ import annotations
 
 import hashlib
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -81,9 +82,15 @@ def copy_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`copy_groups` keeps, with all their columns."""
-    kept = copy_groups(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    """The rows of ``docs`` that :func:`copy_groups` keeps, with all their columns; one of each row that comes twice."""
+    kept = copy_groups(docs).where("kept").groupBy(F.col("doc_id").alias("_kept")).agg(F.count(F.lit(1)).alias("_n"))
+    kept = save(kept, "kept-ids")
+    own = docs["doc_id"].eqNullSafe(F.col("_kept"))
+    once = docs.join(kept.where("_n = 1"), own, "left_semi")
+    # Few ids come twice, so only their texts are shuffled.
+    lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    repeated = docs.join(kept.where("_n > 1"), own, "left_semi").withColumn("_text", lower).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return once.unionByName(repeated)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

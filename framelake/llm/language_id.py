@@ -2,7 +2,8 @@
 
 Every language has a Bloom filter of its typical n-grams.  The filters lie side
 by side: a cell holds one bit per language, so the bitwise and of an n-gram's
-few cells names all languages that have it.  A text's share of n-grams in each
+few cells names all languages that have it.  64 languages share an array of cells,
+and more take further arrays.  A text's share of n-grams in each
 language's filter, less the share that the filter's fill would let through by
 chance, decides.
 
@@ -30,8 +31,6 @@ FIT_TEXTS = 5000
 PROFILE = 20_000
 CELLS_PER_GRAM = 16
 PROBES = 3
-#: Languages at most: bits of a cell.
-LANGUAGES = 64
 #: Texts in which a smaller share of n-grams speaks for the best language are not clearly of any.
 CLEAR = 0.2
 
@@ -41,7 +40,7 @@ _LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range
 
 class Filters(NamedTuple):
     languages: list[str]
-    cells: np.ndarray  # one unsigned 64-bit mask per cell; their number is a power of two
+    cells: np.ndarray  # for each 64 languages a row of unsigned 64-bit masks; their number is a power of two
     fill: np.ndarray  # by language, the chance that an n-gram outside its filter passes
 
 
@@ -75,11 +74,9 @@ def fit(labelled: DataFrame, texts: int = FIT_TEXTS) -> Filters:
     as in the language that has it most.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES + 1).collect()
-    if len(counts) > LANGUAGES:
-        raise ValueError(f"more than {LANGUAGES} languages")
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()
     if not counts:
-        return Filters([], np.zeros(1, np.uint64), np.zeros(0))
+        return Filters([], np.zeros((1, 1), np.uint64), np.zeros(0))
     share = F.element_at(F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], min(1.0, texts / row["n"])))), F.col("lang"))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
 
@@ -100,11 +97,14 @@ def fit(labelled: DataFrame, texts: int = FIT_TEXTS) -> Filters:
 
     languages = sorted(row["lang"] for row in counts)
     largest = int(profile.groupby("lang").size().max()) if len(profile) else 1
-    cells = np.zeros(1 << (CELLS_PER_GRAM * largest - 1).bit_length(), np.uint64)
+    cells = np.zeros((-(-len(languages) // 64), 1 << (CELLS_PER_GRAM * largest - 1).bit_length()), np.uint64)
+    own = {lang: grams.to_numpy().astype(np.uint64) for lang, grams in profile.groupby("lang")["gram"]}
+    fill = np.zeros(len(languages))
     for k, lang in enumerate(languages):
-        for at in _cells_of(profile["gram"][profile["lang"] == lang].to_numpy().astype(np.uint64), len(cells)):
-            cells[at] |= np.uint64(1 << k)
-    fill = np.array([np.mean((cells >> np.uint64(k)) & np.uint64(1)) for k in range(len(languages))]) ** PROBES
+        row, bit = cells[k // 64], np.uint64(k % 64)
+        for at in _cells_of(own.get(lang, np.zeros(0, np.uint64)), len(row)):
+            row[at] |= np.uint64(1) << bit
+        fill[k] = np.mean((row >> bit) & np.uint64(1)) ** PROBES
     return Filters(languages, cells, fill)
 
 
@@ -115,13 +115,15 @@ def identify(filters: Filters, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]
         return best, score
     for first, last, data, offsets in textarrays.text_slices(texts):
         grams, at = text_grams(data, offsets)
-        masks = np.full(len(grams), ~np.uint64(0))
-        for cells in _cells_of(grams, len(filters.cells)):
-            masks &= filters.cells[cells]
+        probes = list(_cells_of(grams, filters.cells.shape[1]))
         shares = np.zeros((len(filters.languages), last - first))
         n = np.diff(at)
         for k, fill in enumerate(filters.fill):
-            hits = np.concatenate([[0], np.cumsum((masks >> np.uint64(k)) & np.uint64(1))])
+            if k % 64 == 0:
+                masks = np.full(len(grams), ~np.uint64(0))
+                for cells in probes:
+                    masks &= filters.cells[k // 64][cells]
+            hits = np.concatenate([[0], np.cumsum((masks >> np.uint64(k % 64)) & np.uint64(1))])
             shares[k] = ((hits[at[1:]] - hits[at[:-1]]) / np.maximum(n, 1) - fill) / (1 - fill)
         best[first:last] = np.argmax(shares, axis=0)
         score[first:last] = np.clip(np.max(shares, axis=0), 0, 1)

@@ -24,8 +24,9 @@ from framelake.sources.tables import read_table
 
 #: Weights, one for each hash value of a word.
 FEATURES = 1 << 18
-#: Bytes of a word's beginnings that are features.
+#: Characters of a word's beginnings that are features besides the whole word, and of the n-grams in other scripts.
 BEGINNINGS = (4, 5, 6)
+GRAMS = (2, 3, 4)
 #: Confirmed toxic and unlabelled texts that the classifier is fitted on, about.
 FIT_TOXIC, FIT_UNLABELLED = 8000, 16_000
 STEPS, RATE, DAMPING = 60, 0.02, 0.1
@@ -41,17 +42,36 @@ class Model(NamedTuple):
     bias: float
 
 
+def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end bytes of the parts of words that are features."""
+    characters = np.flatnonzero((data & 0xC0) != 0x80)
+    index = np.searchsorted(characters, starts)
+    characters = np.append(characters, np.full(max(*BEGINNINGS, *GRAMS), len(data)))
+    begin, end = [starts], [ends]
+    for k in BEGINNINGS:
+        begin.append(starts)
+        end.append(np.minimum(ends, characters[index + k]))
+    # From Greek on, letters may follow each other without blanks, so words can begin anywhere.
+    other = np.flatnonzero(data[characters[: -max(*BEGINNINGS, *GRAMS)]] >= 0xCD)
+    if len(other):
+        word_end = ends[np.searchsorted(starts, characters[other], "right") - 1]
+        for k in GRAMS:
+            begin.append(characters[other])
+            end.append(np.minimum(word_end, characters[other + k]))
+    return np.concatenate(begin), np.concatenate(end)
+
+
 def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text its distinct word beginnings as features, in ascending order; none for an empty or null one.
+    """For each text its distinct features, in ascending order; none for an empty or null one.
 
-    Insults are inflected and compounded, so their beginnings say more than
-    whole words.
+    Those are its words and their beginnings, since insults are inflected and
+    compounded, and in scripts other than Latin all n-grams of letters.
     """
     for _, _, data, offsets in textarrays.text_slices(texts):
-        starts, ends, first = textarrays.word_borders(data, offsets, _SEPARATORS)
-        low, owner = textarrays.LOWER_ASCII[data], np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(first))
-        begin = [textarrays.word_hashes(low, starts, np.minimum(ends, starts + k)) % np.uint64(FEATURES) for k in BEGINNINGS]
-        keys = np.unique(np.concatenate([owner * np.uint64(FEATURES) + x for x in begin]))
+        starts, ends, _ = textarrays.word_borders(data, offsets, _SEPARATORS)
+        begin, end = _spans(data, starts, ends)
+        owner = (np.searchsorted(offsets, begin, "right") - 1).astype(np.uint64)
+        keys = np.unique(owner * np.uint64(FEATURES) + textarrays.word_hashes(textarrays.LOWER_ASCII[data], begin, end) % np.uint64(FEATURES))
         cuts = np.searchsorted(keys, np.arange(1, len(offsets) - 1, dtype=np.uint64) * np.uint64(FEATURES))
         yield from np.split((keys % np.uint64(FEATURES)).astype(np.int32), cuts)
 
@@ -102,8 +122,8 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
 def fit(docs: DataFrame, labels: DataFrame, toxic: int = FIT_TOXIC, unlabelled: int = FIT_UNLABELLED) -> Model:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    About ``toxic`` texts labelled 1 and ``unlabelled`` ones without a label are
-    used, chosen by doc_id; only ids are shuffled for the choice, and the chosen
+    About ``toxic`` texts labelled 1, and ``unlabelled`` ones of all whatever their
+    label, are used, chosen by doc_id; only ids are shuffled for the choice, and the chosen
     ones find their texts in a scan.  The class prior is the toxic share of the
     labels.  Without either kind of text, the model calls everything clean.
     """
@@ -111,16 +131,16 @@ def fit(docs: DataFrame, labels: DataFrame, toxic: int = FIT_TOXIC, unlabelled:
     joined = docs.select("doc_id").join(marked, "doc_id", "left")
     counts = {row["toxic"]: row["n"] for row in joined.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     known = sum(n for kind, n in counts.items() if kind is not None)
-    part = {1: toxic / max(1, counts.get(1, 0)), None: unlabelled / max(1, counts.get(None, 0))}
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    wanted = F.when(F.col("toxic") == 1, place < part[1]).when(F.col("toxic").isNull(), place < part[None]).otherwise(False)
+    share = lambda seed, part: F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < part * (1 << 20)
+    confirmed = joined.where((F.col("toxic") == 1) & share("toxic", toxic / max(1, counts.get(1, 0)))).select("doc_id", F.lit(True).alias("confirmed"))
+    mixture = joined.where(share("mixture", unlabelled / max(1, sum(counts.values())))).select("doc_id", F.lit(False).alias("confirmed"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [x.tobytes() for x in text_features(batch["text"])]
             yield pa.record_batch([batch["confirmed"], pa.array(found, pa.binary())], ["confirmed", "features"])
 
-    chosen = save(joined.where(wanted).select("doc_id", F.col("toxic").isNotNull().alias("confirmed")).distinct(), "fit-ids")
+    chosen = save(confirmed.unionByName(mixture).distinct(), "fit-ids")
     # At most about ``toxic`` and ``unlabelled`` ids, however many documents there are.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "confirmed")
     rows = texts.mapInArrow(extract, "confirmed boolean, features binary").toArrow()
