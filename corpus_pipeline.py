@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, data_dir), where ``docs`` is what the stage before
 kept, and is written as Parquet before the next one reads it.  ``data_dir`` holds
-the other tables, such as the benchmark.  doc_id must be unique; documents
-without one do not get past the stages that compare documents.
+the other tables, such as the benchmark.  doc_id must be unique.  Documents without
+one are compared by exact text only and otherwise kept.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with nearly the same wording."""
     kept = near_duplicates.near_duplicate_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(save(kept, "kept"), "doc_id", "left_semi")
+    return docs.join(save(kept, "kept"), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
