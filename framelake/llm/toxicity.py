@@ -29,6 +29,7 @@ BEGINNINGS = (4, 5, 6)
 GRAMS = (2, 3, 4)
 #: Confirmed toxic and unlabelled texts that the classifier is fitted on, about.
 FIT_TOXIC, FIT_UNLABELLED = 8000, 16_000
+PART = 1000  # texts that are worked on at once
 STEPS, RATE, DAMPING = 60, 0.02, 0.1
 #: The share of the class prior that is called toxic among unlabelled texts; below 1, doubtful ones count as clean.
 CALLED = 0.92
@@ -83,6 +84,15 @@ def _margins(model: Model, features: list[np.ndarray]) -> np.ndarray:
     return (total[to] - total[to - n]) + model.bias
 
 
+def _sums(features: list[np.ndarray], values: np.ndarray) -> np.ndarray:
+    """For each feature the sum of the values of the texts that have it, some texts at a time to save memory."""
+    total = np.zeros(FEATURES)
+    for k in range(0, len(features), PART):
+        part = features[k : k + PART]
+        total += np.bincount(np.concatenate(part), np.repeat(values[k : k + PART], [len(x) for x in part]), FEATURES)
+    return total
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -98,24 +108,24 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
         return Model(np.zeros(FEATURES), -3.0)
     prior = min(max(prior, 1e-3), 0.999)
     own, n, m = toxic + unlabelled, len(toxic), len(unlabelled)
-    lengths = np.array([len(x) for x in own])
-    flat = np.concatenate(own).astype(np.int64)
     spread = prior * (1 - prior)
-    rates = np.bincount(flat, np.repeat(np.where(np.arange(n + m) < n, prior / n, 1 / m), lengths), FEATURES)
+    rates = _sums(own, np.where(np.arange(n + m) < n, prior / n, 1 / m))
     pace, bias_pace = RATE / (spread * rates + DAMPING), RATE / spread
     weights, bias = np.zeros(FEATURES), float(np.log(prior / (1 - prior)))
     momentum, bias_momentum = np.zeros(FEATURES), 0.0
     for _ in range(STEPS):
-        margin = _margins(Model(weights, bias), own)
+        model = Model(weights, bias)
+        margin = np.concatenate([_margins(model, own[k : k + PART]) for k in range(0, n + m, PART)])
         loss = np.logaddexp(0, margin)  # of being called clean
         if loss[n:].mean() >= prior * loss[:n].mean():
             slope = np.concatenate([np.full(n, -prior / n), _sigmoid(margin[n:]) / m])
         else:  # the clean part of the risk is below zero: back up
             slope = np.concatenate([prior * _sigmoid(margin[:n]) / n, -_sigmoid(margin[n:]) / m])
-        momentum = 0.8 * momentum + np.bincount(flat, np.repeat(slope, lengths), FEATURES) + 0.1 * DAMPING * weights
+        momentum = 0.8 * momentum + _sums(own, slope) + 0.1 * DAMPING * weights
         bias_momentum = 0.8 * bias_momentum + slope.sum()
         weights, bias = weights - pace * momentum, bias - bias_pace * bias_momentum
-    among = _margins(Model(weights, bias), unlabelled)
+    model = Model(weights, bias)
+    among = np.concatenate([_margins(model, unlabelled[k : k + PART]) for k in range(0, m, PART)])
     return Model(weights, bias - float(np.quantile(among, 1 - CALLED * prior)))
 
 
