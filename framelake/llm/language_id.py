@@ -115,14 +115,13 @@ def identify(filters: Filters, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]
         return best, score
     for first, last, data, offsets in textarrays.text_slices(texts):
         grams, at = text_grams(data, offsets)
-        probes = list(_cells_of(grams, filters.cells.shape[1]))
         shares = np.zeros((len(filters.languages), last - first))
         n = np.diff(at)
         for k, fill in enumerate(filters.fill):
             if k % 64 == 0:
-                masks = np.full(len(grams), ~np.uint64(0))
-                for cells in probes:
-                    masks &= filters.cells[k // 64][cells]
+                row, masks = filters.cells[k // 64], np.full(len(grams), ~np.uint64(0))
+                for cells in _cells_of(grams, len(row)):
+                    masks &= row[cells]
             hits = np.concatenate([[0], np.cumsum((masks >> np.uint64(k % 64)) & np.uint64(1))])
             shares[k] = ((hits[at[1:]] - hits[at[:-1]]) / np.maximum(n, 1) - fill) / (1 - fill)
         best[first:last] = np.argmax(shares, axis=0)
