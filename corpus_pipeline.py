@@ -9,6 +9,7 @@ one are compared by exact text only and otherwise kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from framelake.llm import decontamination, exact_dedup, language_id, near_duplicates, packing, tokens
 from framelake.llm.store import save
@@ -39,7 +40,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents' pieces with their places in training sequences."""
-    return packing.pack(packing.cut_pieces(docs, tokens.vocabulary_path()), docs.count())
+    pieces = save(packing.cut_pieces(docs, tokens.vocabulary_path()).withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    # Only lengths are packed; the ids join their places afterwards, so no task holds a group's ids.
+    placed = packing.pack(pieces.drop("ids"), docs.count()).select("piece", "sequence_id", "offset")
+    return pieces.join(placed, "piece").drop("piece")
 
 
 STAGES = [
