@@ -227,17 +227,29 @@ def sessions(env: DataFrame, gap: dt.timedelta = DEFAULT_SESSION_GAP) -> DataFra
     summary per (topic, key, bucket) before any window runs, which keeps a
     hot key from piling its rows into one task.
     """
-    gap_us = int(gap / dt.timedelta(microseconds=1))
     keyed = distinct_positions(env.where(F.col("key").isNotNull()), "key", "timestamp")
-    us = F.unix_micros(F.col("timestamp"))
-    buckets = keyed.groupBy("topic", "key", F.floor(us / gap_us).cast("bigint").alias("_b")).agg(
+    return joined_sessions(session_buckets(keyed, gap), gap)
+
+
+def session_buckets(keyed: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """First and last timestamp and number of records per (topic, key) and stretch of time one gap wide."""
+    bucket = F.floor(F.unix_micros(F.col("timestamp")) / _micros(gap)).cast("bigint")
+    return keyed.withColumn("_b", bucket).groupBy("topic", "key", "_b").agg(
         F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"), F.count("*").alias("_n")
     )
+
+
+def _micros(gap: dt.timedelta) -> int:
+    return int(gap / dt.timedelta(microseconds=1))
+
+
+def joined_sessions(buckets: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """Sessions from the summaries that ``session_buckets`` makes with the same gap."""
     order = Window.partitionBy("topic", "key").orderBy("_b")
     prev_hi = F.lag("_hi").over(order)
     starts = buckets.withColumn(
         "_start",
-        F.when(prev_hi.isNull() | (F.unix_micros(F.col("_lo")) - F.unix_micros(prev_hi) >= gap_us), 1).otherwise(0),
+        F.when(prev_hi.isNull() | (F.unix_micros(F.col("_lo")) - F.unix_micros(prev_hi) >= _micros(gap)), 1).otherwise(0),
     )
     numbered = starts.withColumn(
         "_session", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -52,12 +52,16 @@ COUNTER_SCHEMA = 3
 def counter_records(spark: SparkSession, catalog: SchemaCatalog, n: int, partitions: int, topic: str = "topic", start: int = 0) -> DataFrame:
     """Records k = start .. start+n-1: id text k, message one ahead of it,
     keyed by the id text and framed under the string-id schema."""
-    seq = spark.range(start, start + n)
+    return framed_counters(spark.range(start, start + n), catalog, partitions, topic)
+
+
+def framed_counters(seq: DataFrame, catalog: SchemaCatalog, partitions: int, topic: str, *extra: str | Column) -> DataFrame:
+    """The counter record of each ``id`` in ``seq``, which may be a stream."""
     id_text = F.col("id").cast("string")
     message = F.concat(F.lit(COUNTER_MESSAGE_PREFIX), (F.col("id") + 1).cast("string"))
     key = id_text.cast("binary")
     value = encoding.registry_framed(catalog, COUNTER_SCHEMA, {"id": id_text, "message": message})
-    return seq.select(F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"), default_partition(key, partitions).alias("partition"))
+    return seq.select(F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"), default_partition(key, partitions).alias("partition"), *extra)
 
 
 def next_counter_start(spark: SparkSession, target: str) -> int:
