@@ -1,7 +1,7 @@
 """The JSON landing zone: strict ingestion, duplicate files, reconciliation
 with the log, and batch runs that append to one JSON Lines dataset.
 
-Landed lines are parsed with Spark's built-in JSON-to-variant parser, which
+The members of landed lines are parsed into Spark's variant type, which
 keeps each member's JSON type (integer, decimal, double, string, null), so
 "id is a 64-bit integer" and "message is a string" are checked exactly and
 on the JVM.
@@ -21,6 +21,8 @@ from framelake.sources.tables import POSITION
 # Variant types a JSON integer within the signed 64-bit range parses to.
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 JSON_WHITESPACE = "^[ \\t\\r\\n]+"
+LANDED_LINE = "array<struct<id: variant, message: variant, mark: string>>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
@@ -33,21 +35,14 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     # The parser stops at the end of the first value, so the line is followed by
     # its own hash, which it cannot contain.  Only if the hash is read as the
-    # second element is the line exactly one value.
+    # second of two elements is the line exactly one value.
     mark = F.md5(line.cast("binary"))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]')))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "string")
-    is_object = (
-        wrapped.isNotNull()
-        & first.isNotNull()
-        & F.coalesce(second == mark, F.lit(False))
-        & F.regexp_replace(line, JSON_WHITESPACE, "").startswith("{")
-    )
-    parsed = lines.withColumn("_doc", F.when(is_object, first))
+    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit(',{"mark":"'), mark, F.lit('"}]')), LANDED_LINE, STRICT_JSON)
+    is_object = (F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2))["mark"] == mark) & F.regexp_replace(line, JSON_WHITESPACE, "").startswith("{")
+    parsed = lines.withColumn("_doc", F.when(is_object, F.try_element_at(wrapped, F.lit(1))))
     doc = F.col("_doc")
-    id_type = F.schema_of_variant(F.try_variant_get(doc, "$.id", "variant"))
-    message_type = F.schema_of_variant(F.try_variant_get(doc, "$.message", "variant"))
+    id_type = F.schema_of_variant(doc["id"])
+    message_type = F.schema_of_variant(doc["message"])
     error = (
         F.when(doc.isNull(), F.lit("not_json"))
         .when(~F.coalesce(id_type.isin(*INTEGER_VARIANT_TYPES), F.lit(False)), F.lit("bad_id"))
@@ -58,8 +53,8 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     return checked.select(
         "file_path",
         "line_no",
-        F.when(ok, F.try_variant_get(doc, "$.id", "bigint")).alias("id"),
-        F.when(ok, F.try_variant_get(doc, "$.message", "string")).alias("message"),
+        F.when(ok, F.try_variant_get(doc["id"], "$", "bigint")).alias("id"),
+        F.when(ok, F.try_variant_get(doc["message"], "$", "string")).alias("message"),
         "error",
     )
 

@@ -15,6 +15,7 @@ or of a partition:
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from framelake.functions.kafka import decimal_id
 from framelake.operators import decoding
 from framelake.operators.catalog import SchemaCatalog
 from framelake.operators.common import distinct_positions, key_text
-from framelake.sources import tables, workspace
+from framelake.sources import keyed, tables, workspace
 from framelake.sources.tables import ENVELOPE_COLUMNS, POSITION
 
 # Width of the offset buckets used to split a partition's offset scan.
@@ -84,6 +85,8 @@ def tombstoned_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Latest message per entity id, merged slice by slice.
 
+# Versions written before tables had buckets are named by their number alone.
+VERSION_FOLDER = re.compile(r"v=(\d+)(?:-buckets=(\d+))?")
 UPSERT_STATE_COLUMNS = ["id", "timestamp", "topic", "partition", "offset", "deleted", "message"]
 
 
@@ -107,46 +110,53 @@ def merge_latest(state: DataFrame | None, events: DataFrame) -> DataFrame:
     (timestamp, topic, partition, offset) order wins.
 
     Deletes stay in the state as markers so that merging slices in any
-    order, or a slice twice, gives the same table.  The merge is an
-    aggregate, so a hot id is combined map-side.
+    order, or a slice twice, gives the same table.  The events are
+    aggregated first, so a hot id is combined map-side, and then joined: a
+    state that is laid out by id is not shuffled.
     """
-    rows = events if state is None else state.select(*UPSERT_STATE_COLUMNS).unionByName(events)
-    last = rows.groupBy("id").agg(
-        F.max(F.struct("timestamp", "topic", "partition", "offset", "deleted", "message")).alias("w")
-    )
-    return last.select("id", "w.timestamp", "w.topic", "w.partition", "w.offset", "w.deleted", "w.message")
+    row = F.struct(*UPSERT_STATE_COLUMNS[1:])
+    last = events.groupBy("id").agg(F.max(row).alias("new"))
+    if state is None:
+        return last.select("id", "new.*")
+    # Stored first, as the planner would trace the join's key back through the whole decode.
+    last = workspace.stored(events.sparkSession, last, "upsert-slice")
+    both = state.select("id", row.alias("old")).join(last, "id", "full_outer")
+    return both.select("id", F.greatest("old", "new").alias("last")).select("id", "last.*")
 
 
 def live_rows(state: DataFrame) -> DataFrame:
     return state.where(~F.col("deleted")).select("id", "message", "topic", "partition", "offset", "timestamp")
 
 
-def merge_slice(spark: SparkSession, table_dir: str, env_slice: DataFrame, catalog: SchemaCatalog) -> str:
+def merge_slice(spark: SparkSession, table_dir: str, env_slice: DataFrame, catalog: SchemaCatalog, buckets: int | None = None) -> str:
     """Merge one slice of the log into the id-keyed table at ``table_dir``.
 
     Each merge writes a new version folder next to the previous ones and
-    returns its path; earlier versions are left for readers in flight.
+    returns its path; earlier versions are left for readers in flight.  The
+    table lies in buckets by id, so a merge shuffles the slice alone.
+    ``buckets`` counts for a table's first version (by default the session's
+    number of shuffle partitions); later ones keep it.
     """
-    versions = _versions(spark, table_dir)
-    state = spark.read.parquet(workspace.sub(table_dir, f"v={versions[-1]}")) if versions else None
-    merged = merge_latest(state, upsert_events(env_slice, catalog))
-    target = workspace.sub(table_dir, f"v={(versions[-1] + 1) if versions else 0}")
-    merged.write.mode("errorifexists").parquet(target)
+    version, state, kept = latest_version(spark, table_dir)
+    buckets = kept or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target = workspace.sub(table_dir, f"v={version + 1}-buckets={buckets}")
+    keyed.write(merge_latest(state, upsert_events(env_slice, catalog)), target, "id", buckets)
     return target
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame | None, int | None]:
+    """(highest version number in use, rows of the last complete version, its
+    buckets).  A merge that failed leaves a number that is not used again."""
+    folders = {}
+    for name in workspace.names(spark, table_dir):
+        if found := VERSION_FOLDER.fullmatch(name):
+            folders[int(found[1])] = (workspace.sub(table_dir, name), int(found[2] or 0))
+    complete = [v for v, (path, _) in folders.items() if workspace.exists(spark, workspace.sub(path, "_SUCCESS"))]
+    if not complete:
+        return max(folders, default=-1), None, None
+    path, buckets = folders[max(complete)]
+    state = keyed.read(spark, path, "id", buckets) if buckets else spark.read.parquet(path)
+    return max(folders), state, buckets or None
 
 
 def upsert_latest_by_id(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

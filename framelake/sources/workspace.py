@@ -67,6 +67,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(at)
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``; none if there is no such folder."""
+    at, files = _files(spark, path)
+    return [x.getPath().getName() for x in files.listStatus(at)] if files.exists(at) else []
+
+
 def land_once(spark: SparkSession, write: Callable[[str], None], folder: str, name: str) -> None:
     """Put what ``write`` writes into the flat ``folder``, exactly once for each ``name``.
 

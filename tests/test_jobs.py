@@ -9,7 +9,7 @@ import brute_avro as BA
 from compare import assert_same_rows, duckdb_rows, rows_of_spark
 from framelake.functions.kafka import default_partition, murmur2
 from framelake.plans import decode_jobs, inspect, landing, log_jobs, profiles, publish
-from framelake.sources import tables
+from framelake.sources import keyed, tables
 
 
 def murmur2_plain(data: bytes) -> int:
@@ -105,6 +105,21 @@ def test_upsert_slicing_law(spark, odd, scratch):
     assert_same_rows(rows_of_spark(log_jobs.live_rows(spark.read.parquet(last))), rows_of_spark(whole))
 
 
+def test_upsert_goes_on_in_a_new_session_and_after_a_failed_merge(spark, odd, scratch):
+    catalog = decode_jobs.load_catalog(spark, odd)
+    env = tables.read_envelopes(spark, odd)
+    table = os.path.join(scratch, "it's a table")
+    whole = log_jobs.live_rows(spark.read.parquet(log_jobs.merge_slice(spark, os.path.join(scratch, "whole"), env, catalog)))
+    even = F.col("offset") % 2 == 0
+    first = log_jobs.merge_slice(spark, table, env.where(even), catalog, buckets=3)
+    # A new session's catalog does not know the folder.
+    spark.sql(f"DROP TABLE {keyed._entry(first)}")
+    os.mkdir(os.path.join(table, "v=1-buckets=3"))  # what a merge leaves that fails at once
+    last = log_jobs.merge_slice(spark, table, env.where(~even), catalog, buckets=5)
+    assert os.path.basename(last) == "v=2-buckets=3"
+    assert_same_rows(rows_of_spark(log_jobs.live_rows(spark.read.parquet(last))), rows_of_spark(whole))
+
+
 def test_upsert_brute_force(spark, sf001):
     got = rows_of_spark(log_jobs.upsert_latest_by_id(spark, sf001))
     dec = {(r.topic, r.partition, r.offset): r for r in decode_jobs.decode_by_id(spark, sf001).collect()}
@@ -152,6 +167,14 @@ LANDED = [
     ('{"id":1,"message":"a"},{"id":2}', None, None, "not_json"),
     ('not json at all', None, None, "not_json"),
     ('{"id":9223372036854775807,"message":"max"}', 9223372036854775807, "max", None),
+    # A name that comes twice is still JSON; the last value counts.
+    ('{"id":1,"id":2,"message":"m"}', 2, "m", None),
+    ('{"id":1,"message":"m","message":5}', None, None, "bad_message"),
+    ('{"id":1,"extra":{"a":1,"a":2},"message":"m"}', 1, "m", None),
+    ('{"id":{"a":1,"a":2},"message":"m"}', None, None, "bad_id"),
+    ('{"id":1,"message":"m","mark":"q"}', 1, "m", None),
+    ('{"id":1,"message":"m"},{"mark":"q"}', None, None, "not_json"),
+    ('{"id":1,"extra":NaN,"message":"m"}', None, None, "not_json"),
 ]
 
 

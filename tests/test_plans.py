@@ -65,3 +65,26 @@ def test_reports_do_not_shuffle_messages(spark, sf0001):
     assert not {"key", "value", "message"} & _shuffled(decode_jobs.message_size_stats(spark, sf0001))
     assert not {"key", "value"} & _shuffled(log_jobs.envelope_validation(spark, sf0001))
     assert "value_hex" not in _shuffled(publish.reencode_to_latest_schema(spark, sf0001))
+
+
+def _steps_above(plan: str, leaf: str) -> list[str]:
+    """The steps between a plan's root and the scan that holds ``leaf``."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if leaf in line)
+    depth = [len(re.match(r"[\s:+-]*", line)[0]) for line in lines]
+    steps, least = [], depth[at]
+    for i in range(at, -1, -1):
+        if depth[i] < least:
+            steps.append(lines[i])
+            least = depth[i]
+    return steps
+
+
+def test_merging_a_slice_does_not_shuffle_the_table(spark, odd, scratch):
+    env, catalog = tables.read_envelopes(spark, odd), decode_jobs.load_catalog(spark, odd)
+    table = os.path.join(scratch, "latest")
+    log_jobs.merge_slice(spark, table, env, catalog, buckets=5)
+    _, state, _ = log_jobs.latest_version(spark, table)
+    merged = log_jobs.merge_latest(state, log_jobs.upsert_events(env, catalog))
+    steps = _steps_above(merged._jdf.queryExecution().executedPlan().toString(), "Bucketed: true")
+    assert any("SortMergeJoin" in step for step in steps) and not any("Exchange" in step for step in steps)
