@@ -62,10 +62,13 @@ def read_codes(levels: list[bytes], more: list[bytes], ranks: list[bytes], place
         if not len(at):
             break
         # Set bits before a place: those up to its directory entry, then up to its byte, then in it.
+        # Only the part of the bitmap that the places span is counted.
         block = at // (8 * _RANKED)
-        within = np.cumsum(np.bitwise_count(bits).reshape(-1, _RANKED), axis=1, dtype=np.uint32)
+        first = block.min()
+        spanned = bits[first * _RANKED : (block.max() + 1) * _RANKED]
+        within = np.cumsum(np.bitwise_count(spanned).reshape(-1, _RANKED), axis=1, dtype=np.uint32)
         byte = (at >> 3) % _RANKED
-        before = np.where(byte > 0, within[block, np.maximum(byte, 1) - 1], 0)
+        before = np.where(byte > 0, within[block - first, np.maximum(byte, 1) - 1], 0)
         partial = np.bitwise_count(bits[at >> 3] & ((1 << (at & 7)) - 1).astype(np.uint8))
         at = np.frombuffer(ranks[k], np.uint32)[block].astype(np.int64) + before + partial
     return out
@@ -127,6 +130,30 @@ def read_documents(segments: DataFrame) -> DataFrame:
     return segments.join(starts, ["part", "segment"]).select("start", "doc_ids", "lengths", "n_tokens", "levels", "more", "ranks").mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
+def read_tokens(segments: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, place, id) for the single tokens that ``wanted`` names by doc_id and place, from 0.
+
+    Only their segments are opened, and nothing else in them is decoded.  Places
+    outside a document and unknown documents give no row, repeated wishes one, and a
+    repeated document one for each copy.
+    """
+    rows = segments.select("part", "segment", F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("n", "doc"))
+    before = Window.partitionBy("part", "segment").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    documents = rows.select("part", "segment", F.col("doc.doc_ids").alias("doc_id"), F.col("doc.lengths").alias("length"), F.coalesce(F.sum("doc.lengths").over(before), F.lit(0)).alias("first"))
+    wishes = wanted.select(F.col("doc_id").cast("bigint"), F.col("place").cast("bigint")).distinct()
+    found = documents.join(wishes, "doc_id").where("place >= 0 and place < length")
+    # A segment's list is no longer than the segment itself.
+    lists = found.groupBy("part", "segment").agg(F.collect_list("doc_id").alias("owners"), F.collect_list("place").alias("places"), F.collect_list(F.col("first") + F.col("place")).alias("at"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x in batch.to_pylist():
+                ids = read_codes(x["levels"], x["more"], x["ranks"], np.array(x["at"], np.int64))
+                yield pa.record_batch([pa.array(x["owners"], pa.int64()), pa.array(x["places"], pa.int64()), pa.array(ids.astype(np.int64))], ["doc_id", "place", "id"])
+
+    return segments.join(lists, ["part", "segment"]).select("owners", "places", "at", "levels", "more", "ranks").mapInArrow(read, "doc_id bigint, place bigint, id bigint")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place and checksum in token id files, read back from the files."""
     docs = read_table(spark, data_dir, "documents")

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from framelake.llm import decontamination, exact_dedup, language_id, near_duplicates, packing, repeated_passages, secret_scan, sharding, token_codes, tokens, toxicity
+from framelake.llm.store import save
 
 SCHEMA = "doc_id bigint, text string, lang string, keep_id string, n string"
 
@@ -188,6 +189,25 @@ def test_any_code_can_be_read_alone():
     assert (token_codes.read_codes(*token_codes.write_codes(ids), places) == ids[places]).all()
 
 
+def test_single_tokens_are_read_from_their_segments(spark):
+    # Made-up texts, one of them null and one without an id.
+    docs = spark.createDataFrame([(3, "some more words stand here"), (1, "x"), (None, "y"), (7, None), (5, "z " * 900)], "doc_id bigint, text string")
+    segments = save(token_codes.encode_segments(docs, tokens.vocabulary_path(), 2), "single-tokens")
+    ids = {r["doc_id"]: np.frombuffer(r["ids"], np.uint32) for r in token_codes.read_documents(segments).collect()}
+    places = [(d, p) for d in (1, 3, 5, 7, 9) for p in (-1, 0, 1, 1, 4, 899, 5000)]
+    got = token_codes.read_tokens(segments, spark.createDataFrame(places, "doc_id bigint, place bigint")).collect()
+    assert sorted(map(tuple, got)) == sorted({(d, p, int(ids[d][p])) for d, p in places if d in ids and 0 <= p < len(ids[d])})
+
+
+def test_reading_one_code_counts_its_own_block_only():
+    ids = np.arange(1 << 18, dtype=np.uint32)
+    levels, more, ranks = token_codes.write_codes(ids)
+    # Set bits of all blocks but the one read: they must not matter.
+    other = bytes(b"\xff" * 64) + more[0][64:-64] + bytes(b"\xff" * 64)
+    place = np.array([1 << 17])
+    assert token_codes.read_codes(levels, [other, *more[1:]], ranks, place) == ids[place]
+
+
 def test_odd_words_encode_as_in_whole_texts():
     path = tokens.vocabulary_path()
     texts = ["don't I'LL a|endoftext|>b", "<|endoftext|> x<|ENDOFTEXT|>", "ÀB́ é́ ÷a İ Σας", "", None, "a1b2!'s", " x\x1cy"]
