@@ -25,13 +25,18 @@ def latest_schema_per_subject(schemas: DataFrame) -> DataFrame:
 
 
 def topic_readers(topic_configs: DataFrame, schemas: DataFrame) -> DataFrame:
-    """(topic, reader_id): the latest value schema configured for each topic."""
+    """(topic, reader_id): the latest value schema configured for each topic.
+
+    Marked for broadcast.  Spark takes the size of a join for the product of its sides, and would
+    shuffle the log by topic: a few tasks would get, and decode, all of it.
+    """
     latest = latest_schema_per_subject(schemas).withColumnRenamed("subject", "value_subject")
-    return (
+    readers = (
         topic_configs.select("topic", "value_subject")
         .join(latest, "value_subject", "left")
         .select("topic", F.col("schema_id").cast("bigint").alias("reader_id"))
     )
+    return F.broadcast(readers)
 
 
 def with_topic_reader(env: DataFrame, topic_configs: DataFrame, schemas: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from framelake.operators import decoding
+from framelake.operators.common import with_topic_reader
 from framelake.plans import decode_jobs, log_jobs, profiles, publish
 from framelake.sources import tables
 from framelake.streaming import jobs as streaming
@@ -34,6 +35,20 @@ def test_filters_before_decode_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,evolved)]" in plan
 
 
+def test_reader_schemas_are_attached_without_a_shuffle_of_the_log(spark):
+    env = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), (None, 4)], "topic string, offset bigint")
+    configs = spark.createDataFrame([("a", "a-value"), ("b", None)], "topic string, value_subject string")
+    schemas = spark.createDataFrame([(1, "a-value", 1), (2, "a-value", 2)], "schema_id int, subject string, version int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as if the settings looked large
+    try:
+        rows = with_topic_reader(env, configs, schemas)
+        assert sorted((r.offset, r.reader_id) for r in rows.collect()) == [(1, 2), (2, None), (3, None), (4, None)]
+        assert "hashpartitioning(topic" not in _plan(rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_top_keys_limit_runs_before_the_shuffle(spark, sf001):
     plan = _plan(profiles.top_keys(tables.read_envelopes(spark, sf001), 10))
     assert "WindowGroupLimit" in plan and "Partial" in plan
