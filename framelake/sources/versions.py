@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from framelake.sources import workspace
 
 MANIFEST = "run string, merged boolean, tables map<string,string>"
+#: Merging makes files of about this size.
+FILE_BYTES = 128 << 20
 
 
 class Run:
@@ -61,21 +63,24 @@ class VersionedTables:
     def begin(self, run: str) -> Run:
         return Run(self, run)
 
+    def _folders(self, as_of: str | None) -> dict[str, list[str]]:
+        """The folders that hold each table as it was after the run ``as_of``."""
+        seen = [m for m in self._manifests() if as_of is None or m["run"] <= as_of]
+        start = max((m["run"] for m in seen if m["merged"]), default="")
+        used = [m for m in seen if (m["merged"] and m["run"] == start) or (not m["merged"] and m["run"] > start)]
+        names = sorted({name for m in used for name in m["tables"]})
+        return {name: [m["tables"][name] for m in used if name in m["tables"]] for name in names}
+
     def read(self, as_of: str | None = None) -> dict[str, DataFrame]:
         """All tables as they were after the run ``as_of``, or as they are now.
 
         What is read is settled here, so the tables agree with each other whatever is committed later.
         """
-        seen = [m for m in self._manifests() if as_of is None or m["run"] <= as_of]
-        start = max((m["run"] for m in seen if m["merged"]), default="")
-        used = [m for m in seen if (m["merged"] and m["run"] == start) or (not m["merged"] and m["run"] > start)]
-        names = sorted({name for m in used for name in m["tables"]})
-        # Runs may have been written with different columns, so each is read with its own.
-        parts = {name: [self.spark.read.parquet(m["tables"][name]) for m in used if name in m["tables"]] for name in names}
-        return {name: _together(self.spark, [m["tables"][name] for m in used if name in m["tables"]], parts[name]) for name in names}
+        return {name: _together(self.spark, paths) for name, paths in self._folders(as_of).items()}
 
-    def merge(self, files: int = 1) -> bool:
-        """Write each table of all runs so far anew in ``files`` files, for this version and later ones.
+    def merge(self, files: int | None = None) -> bool:
+        """Write each table of all runs so far anew, for this version and later ones: in ``files`` files,
+        or in as many as keep each, and the task that writes it, near ``FILE_BYTES``.
 
         Readers that are under way keep their files, and earlier versions theirs.
         """
@@ -83,12 +88,15 @@ class VersionedTables:
         if not runs:
             return False
         merged = Run(self, runs[-1], merged=True)
-        for name, rows in self.read(runs[-1]).items():
-            merged.write(name, rows.coalesce(files))
+        for name, paths in self._folders(runs[-1]).items():
+            size = sum(workspace.size(self.spark, path) for path in paths)
+            merged.write(name, _together(self.spark, paths).coalesce(files or max(1, -(-size // FILE_BYTES))))
         return merged.commit()
 
 
-def _together(spark: SparkSession, paths: list[str], parts: list[DataFrame]) -> DataFrame:
+def _together(spark: SparkSession, paths: list[str]) -> DataFrame:
+    # Runs may have been written with different columns, so each is read with its own.
+    parts = [spark.read.parquet(path) for path in paths]
     if all(p.schema == parts[0].schema for p in parts):
         return spark.read.schema(parts[0].schema).parquet(*paths)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

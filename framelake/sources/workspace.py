@@ -67,6 +67,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(at)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files in the folder ``path``."""
+    at, files = _files(spark, path)
+    return files.getContentSummary(at).getLength()
+
+
 def names(spark: SparkSession, path: str) -> list[str]:
     """Names of what lies in the folder ``path``; none if there is no such folder."""
     at, files = _files(spark, path)

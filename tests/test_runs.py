@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
 from framelake.plans import decode_jobs, landing, versioned
-from framelake.sources import tables, workspace
+from framelake.sources import tables, versions, workspace
 from framelake.sources.versions import VersionedTables
 from framelake.streaming import jobs as streaming
 
@@ -45,6 +45,20 @@ def test_runs_show_up_whole_and_once(spark, scratch):
     assert len(data.read("2")["a"].inputFiles()) == 1 and held(data.read("2"), "b") == [9]
 
 
+def test_merging_a_large_table_makes_several_files(spark, scratch, monkeypatch):
+    data = VersionedTables(spark, os.path.join(scratch, "data"))
+    for run in ("1", "2"):
+        new = data.begin(run)
+        new.write("large", spark.range(4000).selectExpr("cast(id as int) n").repartition(4))
+        new.write("small", numbers(spark, int(run)))
+        assert new.commit()
+    monkeypatch.setattr(versions, "FILE_BYTES", 10_000)
+    assert data.merge()
+    merged = data.read()
+    assert 1 < len(merged["large"].inputFiles()) < 8 and len(merged["small"].inputFiles()) == 1
+    assert held(merged, "large") == sorted([*range(4000)] * 2) and held(merged, "small") == [1, 2]
+
+
 def test_daily_runs_of_the_log(spark, odd, scratch):
     env, catalog = tables.read_envelopes(spark, odd), decode_jobs.load_catalog(spark, odd)
     data = VersionedTables(spark, os.path.join(scratch, "data"))
