republish_topic_stream: write varints byte by byte instead of spelling out all ten

Symptom: Publishing a topic again under another schema took most of its time in one stage, 16 s over 0.09 GB.
Evidence: In a profile, 29 % of the samples lay in one generated method that the JVM ran interpreted. It wrote the records' varints, and a number stood in it 77 times, again for each of ten possible bytes.
Fix: A varint takes one step per byte that it has, and a union branch's number is worked out while planning. The bytes are the same. All jobs that write Avro records use this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1627 -> 1020 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 147 -> 86 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8346 -> 5127 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.98 -> 20.10 GB, longest task 213 -> 126 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1368 -> 1016 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 122 -> 86 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -76,17 +76,19 @@ def zigzag(value: Column) -> Column:
 
 
 def varint_hex(unsigned: Column) -> Column:
-    """Upper-case hex of the base-128 varint of a 64-bit bit pattern."""
-    parts = []
-    for i in range(MAX_VARINT_BYTES):
-        rest = F.shiftrightunsigned(unsigned, 7 * i)
-        group = rest.bitwiseAND(F.lit(0x7F))
-        if i < MAX_VARINT_BYTES - 1:
-            more = F.shiftrightunsigned(unsigned, 7 * (i + 1)) != 0
-            group = F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group)
-        byte_hex = F.lpad(F.hex(group), 2, "0")
-        parts.append(byte_hex if i == 0 else F.when(rest != 0, byte_hex))
-    return F.concat_ws("", *parts)
+    """Upper-case hex of the base-128 varint of a 64-bit bit pattern.
+
+    One step per byte that the number has.  Spelling out all ten would repeat the number so often
+    that Spark's generated code gets too long for the JVM to compile.
+    """
+    last = F.floor((F.length(F.bin(unsigned)) - 1) / 7).cast("int")
+
+    def byte(i: Column) -> Column:
+        rest = F.call_function("shiftrightunsigned", unsigned, i * 7)
+        more = F.shiftrightunsigned(rest, 7) != 0
+        return F.lpad(F.hex(F.when(more, rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.lit(0x80))).otherwise(rest)), 2, "0")
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), last), byte), "")
 
 
 def long_bytes(value: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from framelake.functions import avro_schema
-from framelake.functions.binary import int_be_hex, long_bytes, string_bytes, varint_hex, zigzag
+from framelake.functions.binary import int_be_hex, long_bytes, string_bytes
 from framelake.functions.defaults import default_column
 from framelake.operators.catalog import SchemaCatalog
 
@@ -28,7 +28,11 @@ def single_object_header(catalog: SchemaCatalog, schema_id: int) -> Column:
 
 
 def _union_index(i: int) -> Column:
-    return F.unhex(varint_hex(zigzag(F.lit(i))))
+    """The varint of a branch's place, worked out while planning."""
+    number, digits = 2 * i, ""
+    while number > 0x7F:
+        number, digits = number >> 7, f"{digits}{number & 0x7F | 0x80:02X}"
+    return F.unhex(F.lit(f"{digits}{number:02X}"))
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_avro
-from framelake.functions import avro_schema
+from framelake.functions import avro_schema, binary
 from framelake.operators import decoding, encoding
 from framelake.operators.catalog import SchemaCatalog
 from framelake.plans import decode_jobs, nested_jobs, publish
@@ -68,6 +68,17 @@ def test_every_type_is_written_and_read(spark):
     assert [r.r.asDict(recursive=True) for r in read] == [{k: bytearray(v) if isinstance(v, bytes) else v for k, v in r.items()} for r in rows]
 
 
+def test_numbers_of_every_length_are_written(spark):
+    numbers = sorted({s * 2**k + d for k in range(63) for s in (1, -1) for d in (-1, 0, 1)} | {2**63 - 1, -(2**63)})
+    written = spark.createDataFrame([(n,) for n in [*numbers, None]], "n long").select("n", binary.long_bytes(F.col("n")).alias("bytes"))
+    assert {r.n: r.bytes and bytes(r.bytes) for r in written.collect()} == {n: brute_avro.write_long(n) for n in numbers} | {None: None}
+    union = [{"type": "fixed", "name": f"F{i}", "size": 1} for i in range(70)]
+    last = F.struct(*[F.lit(b"x" if i == 69 else None).cast("binary").alias(f"member{i}") for i in range(70)])
+    assert bytes(spark.range(1).select(encoding.encode_value(avro_schema.parse(union), last)).first()[0]) == brute_avro.write_long(69) + b"x"
+    # A number that stands in the plan again for each possible byte makes code that the JVM doesn't compile.
+    assert written._jdf.queryExecution().optimizedPlan().toString().count("n#") < 20
+
+
 def test_values_that_cannot_be_written_give_null(spark):
     node = avro_schema.parse(EVERYTHING)
     types = {f["name"]: f["type"] for f in node["fields"]}
