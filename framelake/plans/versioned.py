@@ -46,15 +46,15 @@ def land_days(env: DataFrame, catalog: SchemaCatalog, dataset: VersionedTables)
     for name, part in parts.items():
         # Few files for a small day and several for a large one.
         part.hint("rebalance", "day").write.partitionBy("day").parquet(workspace.sub(written, name))
-    days = [r["day"] for r in rows.select("day").distinct().orderBy("day").collect()]
     rows.unpersist()
+    columns = {name: part.drop("day").schema for name, part in parts.items()}
+    held = {name: {dt.date.fromisoformat(x.removeprefix("day=")) for x in workspace.names(dataset.spark, workspace.sub(written, name)) if x.startswith("day=")} for name in parts}
     done = []
-    for day in days:
+    for day in sorted(set().union(*held.values())):
         run = dataset.begin(day.isoformat())
         for name in parts:
-            folder = workspace.sub(written, name, f"day={day}")
-            if workspace.exists(dataset.spark, folder):
-                run.add(name, folder)
+            if day in held[name]:
+                run.add(name, workspace.sub(written, name, f"day={day}"), columns[name])
         if run.commit():
             done.append(run.name)
     return done

@@ -13,10 +13,11 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from framelake.sources import workspace
 
-MANIFEST = "run string, merged boolean, tables map<string,string>"
+MANIFEST = "run string, merged boolean, tables map<string,string>, columns map<string,string>"
 #: Merging makes files of about this size.
 FILE_BYTES = 128 << 20
 
@@ -27,21 +28,26 @@ class Run:
     def __init__(self, dataset: VersionedTables, name: str, merged: bool = False):
         self.dataset, self.name, self.merged = dataset, name, merged
         self.tables: dict[str, str] = {}
+        self.columns: dict[str, str] = {}
         self._folder = workspace.sub(dataset.folder, "data", f"{name}-{uuid.uuid4().hex[:12]}")
 
     def write(self, table: str, rows: DataFrame) -> None:
         path = workspace.sub(self._folder, table)
         rows.write.parquet(path)
-        self.tables[table] = path
+        self.add(table, path, rows.schema)
+
+    def add(self, table: str, path: str, columns: StructType | None = None) -> None:
+        """Take a folder that was written for this run as a part of a larger write.
 
-    def add(self, table: str, path: str) -> None:
-        """Take a folder that was written for this run as a part of a larger write."""
+        Readers find its columns in the manifest, or else have to look into its files."""
         self.tables[table] = path
+        if columns is not None:
+            self.columns[table] = columns.toNullable().json()
 
     def commit(self) -> bool:
         """False if another attempt at this run was committed before; then this one counts for nothing."""
         kind = "merged" if self.merged else "run"
-        manifest = {"run": self.name, "merged": self.merged, "tables": self.tables}
+        manifest = {"run": self.name, "merged": self.merged, "tables": self.tables, "columns": self.columns}
         return workspace.create_text(self.dataset.spark, workspace.sub(self.dataset.folder, "manifests", f"{kind}-{self.name}.json"), json.dumps(manifest))
 
 
@@ -63,20 +69,20 @@ class VersionedTables:
     def begin(self, run: str) -> Run:
         return Run(self, run)
 
-    def _folders(self, as_of: str | None) -> dict[str, list[str]]:
-        """The folders that hold each table as it was after the run ``as_of``."""
+    def _folders(self, as_of: str | None) -> dict[str, list[tuple[str, str | None]]]:
+        """The folders that hold each table as it was after the run ``as_of``, with their columns if the run noted them."""
         seen = [m for m in self._manifests() if as_of is None or m["run"] <= as_of]
         start = max((m["run"] for m in seen if m["merged"]), default="")
         used = [m for m in seen if (m["merged"] and m["run"] == start) or (not m["merged"] and m["run"] > start)]
         names = sorted({name for m in used for name in m["tables"]})
-        return {name: [m["tables"][name] for m in used if name in m["tables"]] for name in names}
+        return {name: [(m["tables"][name], (m["columns"] or {}).get(name)) for m in used if name in m["tables"]] for name in names}
 
     def read(self, as_of: str | None = None) -> dict[str, DataFrame]:
         """All tables as they were after the run ``as_of``, or as they are now.
 
         What is read is settled here, so the tables agree with each other whatever is committed later.
         """
-        return {name: _together(self.spark, paths) for name, paths in self._folders(as_of).items()}
+        return {name: _together(self.spark, folders) for name, folders in self._folders(as_of).items()}
 
     def merge(self, files: int | None = None) -> bool:
         """Write each table of all runs so far anew, for this version and later ones: in ``files`` files,
@@ -88,15 +94,16 @@ class VersionedTables:
         if not runs:
             return False
         merged = Run(self, runs[-1], merged=True)
-        for name, paths in self._folders(runs[-1]).items():
-            size = sum(workspace.size(self.spark, path) for path in paths)
-            merged.write(name, _together(self.spark, paths).coalesce(files or max(1, -(-size // FILE_BYTES))))
+        for name, folders in self._folders(runs[-1]).items():
+            size = sum(workspace.size(self.spark, path) for path, _ in folders)
+            merged.write(name, _together(self.spark, folders).coalesce(files or max(1, -(-size // FILE_BYTES))))
         return merged.commit()
 
 
-def _together(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _together(spark: SparkSession, folders: list[tuple[str, str | None]]) -> DataFrame:
     # Runs may have been written with different columns, so each is read with its own.
-    parts = [spark.read.parquet(path) for path in paths]
-    if all(p.schema == parts[0].schema for p in parts):
-        return spark.read.schema(parts[0].schema).parquet(*paths)
+    schemas = [StructType.fromJson(json.loads(columns)) if columns else spark.read.parquet(path).schema for path, columns in folders]
+    if all(s == schemas[0] for s in schemas):
+        return spark.read.schema(schemas[0]).parquet(*[path for path, _ in folders])
+    parts = [spark.read.schema(s).parquet(path) for s, (path, _) in zip(schemas, folders)]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

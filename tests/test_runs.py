@@ -59,6 +59,30 @@ def test_merging_a_large_table_makes_several_files(spark, scratch, monkeypatch):
     assert held(merged, "large") == sorted([*range(4000)] * 2) and held(merged, "small") == [1, 2]
 
 
+def test_reading_many_runs_looks_into_no_files(spark, scratch):
+    data = VersionedTables(spark, os.path.join(scratch, "data"))
+    for n in range(4):
+        run = data.begin(str(n))
+        run.write("a", numbers(spark, n))
+        assert run.commit()
+    spark.sparkContext.setJobGroup("reading", "")
+    try:
+        read = data.read()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("reading")
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert len(jobs) == 1  # the manifests'
+    assert held(read) == [0, 1, 2, 3]
+    # Runs that noted no columns, or that have other ones.
+    path = os.path.join(scratch, "elsewhere")
+    spark.createDataFrame([(4, "x")], "n int, more string").write.parquet(path)
+    late = data.begin("4")
+    late.add("a", path)
+    assert late.commit()
+    assert sorted((r.n, r.more) for r in data.read()["a"].collect()) == [(0, None), (1, None), (2, None), (3, None), (4, "x")]
+    assert data.merge() and held(data.read()) == [0, 1, 2, 3, 4] and data.read()["a"].columns == ["n", "more"]
+
+
 def test_daily_runs_of_the_log(spark, odd, scratch):
     env, catalog = tables.read_envelopes(spark, odd), decode_jobs.load_catalog(spark, odd)
     data = VersionedTables(spark, os.path.join(scratch, "data"))
