append_json_batches: look at each record's frame header once when decoding

Symptom: Decoding took most of the time of appending the log's records slice by slice.
Evidence: In a profile, 50 % of the samples lay in one generated method that the JVM ran interpreted, as it had 10,520 bytes of code and only methods up to 8,000 are compiled. It read the frame header again for the kind, the writer, the body and every schema of the catalog.
Fix: The kind of frame is a column of its own that the others use, and fingerprints are looked up in a map. All jobs that decode the log use this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 957 -> 882 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.66 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4446 -> 3322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.06 -> 22.06 GB, longest task 60 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 972 -> 834 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.66 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -384,12 +384,13 @@ def _promote(col: Column, writer: Any, reader: Any) -> Column:
     return col if wtype == rtype else col.cast(rtype)
 
 
-def frame_writer(value: Column, catalog: SchemaCatalog) -> Column:
+def frame_writer(value: Column, catalog: SchemaCatalog, kind: Column | None = None) -> Column:
     """Id of the value schema that a frame names; null if there is no frame or no such schema."""
-    kind, named = framing.frame_kind(value), framing.registry_schema_id(value)
+    kind = framing.frame_kind(value) if kind is None else kind
+    named = framing.registry_schema_id(value, kind)
     from_print = F.lit(None)
-    for fingerprint, i in catalog.by_fingerprint().items():
-        from_print = F.when(framing.fingerprint_hex(value) == fingerprint, F.lit(i)).otherwise(from_print)
+    if known := catalog.by_fingerprint():
+        from_print = F.try_element_at(F.create_map(*[F.lit(x) for pair in known.items() for x in pair]), framing.fingerprint_hex(value, kind))
     writer = F.when(kind == framing.REGISTRY, F.when(named.isin(list(catalog.value_schemas)), named))
     return writer.when(kind == framing.SINGLE_OBJECT, from_print).cast("bigint")
 
@@ -419,7 +420,9 @@ def decode(
     writers = catalog.value_schemas
     st = _Stages()
 
-    kind = framing.frame_kind(v)
+    # A column of its own, as the writer, the body and the errors all depend on it.
+    df = df.withColumn(KIND, framing.frame_kind(v))
+    kind = _c(KIND)
     if framing_mode == SKIP_HEADER:
         if fixed_schema is None:
             raise ValueError("SKIP_HEADER needs fixed_schema")
@@ -428,8 +431,8 @@ def decode(
         body = framing.tail(v, framing.REGISTRY_HEADER_BYTES + 1)
         candidates = [fixed_schema]
     else:
-        writer = frame_writer(v, catalog)
-        body = framing.body(v)
+        writer = frame_writer(v, catalog, kind)
+        body = framing.body(v, kind)
         if framing_mode == LENIENT:
             bare = (kind == framing.UNFRAMED) & (F.octet_length(v) > 0) & ~F.coalesce(framing.starts_like_frame(v), F.lit(False))
             writer = F.when(bare, F.lit(bare_schema).cast("bigint")).otherwise(writer)
@@ -441,7 +444,6 @@ def decode(
         else:
             candidates = list(writers)
 
-    st.put(0, KIND, kind)
     st.put(0, WRITER, writer.cast("bigint"))
     st.put(0, BODY, body)
     st.put(0, _P + "badframe", bad_frame)

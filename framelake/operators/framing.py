@@ -7,7 +7,8 @@ Two framings carry the writer schema in front of an Avro body:
   CRC-64-AVRO fingerprint of the writer schema.
 
 Anything else is unframed.  These are pure column expressions: splitting a
-frame never shuffles and never leaves the JVM.
+frame never shuffles and never leaves the JVM.  Functions that take a ``kind``
+can be given a column of :func:`frame_kind`, so that the header is looked at once.
 """
 
 from __future__ import annotations
@@ -62,14 +63,14 @@ def magic_byte(value: Column) -> Column:
     return byte_at(value, 1)
 
 
-def registry_schema_id(value: Column) -> Column:
+def registry_schema_id(value: Column, kind: Column | None = None) -> Column:
     """Schema id of a registry frame, as an unsigned 32-bit integer."""
-    return F.when(is_registry(value), uint_be(value, 2, 4))
+    return F.when(is_registry(value) if kind is None else kind == REGISTRY, uint_be(value, 2, 4))
 
 
-def fingerprint_hex(value: Column) -> Column:
+def fingerprint_hex(value: Column, kind: Column | None = None) -> Column:
     """Writer fingerprint of a single-object frame, upper-case hex in wire order."""
-    return F.when(is_single_object(value), F.hex(value.substr(lit_int(3), lit_int(8))))
+    return F.when(is_single_object(value) if kind is None else kind == SINGLE_OBJECT, F.hex(value.substr(lit_int(3), lit_int(8))))
 
 
 def tail(value: Column, start: int) -> Column:
@@ -77,10 +78,10 @@ def tail(value: Column, start: int) -> Column:
     return value.substr(lit_int(start), lit_int(_MAX_LEN))
 
 
-def body(value: Column) -> Column:
+def body(value: Column, kind: Column | None = None) -> Column:
     """Bytes after the frame header; the whole value when unframed."""
     return (
-        F.when(is_registry(value), tail(value, REGISTRY_HEADER_BYTES + 1))
-        .when(is_single_object(value), tail(value, SINGLE_OBJECT_HEADER_BYTES + 1))
+        F.when(is_registry(value) if kind is None else kind == REGISTRY, tail(value, REGISTRY_HEADER_BYTES + 1))
+        .when(is_single_object(value) if kind is None else kind == SINGLE_OBJECT, tail(value, SINGLE_OBJECT_HEADER_BYTES + 1))
         .otherwise(value)
     )

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from framelake.operators import decoding
+from framelake.operators.catalog import SchemaCatalog
 from framelake.operators.common import with_topic_reader
 from framelake.plans import decode_jobs, log_jobs, profiles, publish
 from framelake.sources import tables
@@ -28,6 +29,23 @@ def test_decode_adds_no_shuffle_and_no_python(spark, sf001):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_decode_looks_at_the_frame_header_once(spark):
+    """However many schemas the catalog has; a longer first step would not be compiled by the JVM."""
+    text = '{"type": "record", "name": "R%d", "fields": [{"name": "id", "type": "long"}, {"name": "message", "type": "string"}]}'
+    catalog = SchemaCatalog.from_rows([{"schema_id": i, "subject": f"s{i}", "version": 1, "schema_json": text % i} for i in range(1, 31)])
+    body = b"\x0e\x02a"
+    prints = {i: bytes.fromhex(x) for x, i in catalog.by_fingerprint().items()}
+    values = {
+        b"\0\0\0\0\x1e" + body: (7, None), b"\xc3\x01" + prints[30] + body: (7, None), b"\0\0\0\0\x1f" + body: (None, "unknown_schema"),
+        b"\xc3\x01" + bytes(8) + body: (None, "unknown_schema"), b"\0\0\0\0": (None, "bad_frame"), b"\xc3\x01" + bytes(7): (None, "bad_frame"),
+        b"\xc3\x02" + bytes(9): (None, "bad_frame"), b"": (None, "bad_frame"), None: (None, None),
+    }
+    dec = decoding.decode(spark.createDataFrame([(v,) for v in values], "value binary"), catalog, 30)
+    rows = dec.df.select("value", dec.field("id").alias("id"), dec.error.alias("error"))
+    assert {None if r.value is None else bytes(r.value): (r.id, r.error) for r in rows.collect()} == values
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("substr(value#") < 10
+
+
 def test_filters_before_decode_reach_the_scan(spark, sf001):
     env = tables.read_envelopes(spark, sf001).where(F.col("topic") == "evolved")
     dec = decoding.decode(env, decode_jobs.load_catalog(spark, sf001), 5)
